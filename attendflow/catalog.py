@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from attendflow.operators import changes, clean, duplicates, features, history, metrics, profile
 from attendflow.operators.batching import with_batch_numbers
 from attendflow.schema import APPOINTMENTS, KEY, POSITION
-from attendflow.sources.tables import read_table
+from attendflow.plans import ingest
+from attendflow.sources import landing
+from attendflow.sources.tables import new_work_dir, read_table
 
 
 def appointments(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,3 +351,86 @@ def best_model(spark: SparkSession, folder: str) -> DataFrame:
 def evaluate_models(spark: SparkSession, folder: str) -> DataFrame:
     """Metrics, confusion counts and AUC rank per model."""
     return metrics.evaluate_models(predictions(spark, folder))
+
+
+# ------------------------------------------------- landing and ingest jobs
+
+_STORES: dict[tuple[str, str, str], str] = {}
+
+
+def _memo_dir(spark: SparkSession, folder: str, kind: str, build) -> str:
+    """Build a store once per session and data folder; later calls reuse it."""
+    key = (spark.sparkContext.applicationId, folder, kind)
+    if key not in _STORES:
+        root = new_work_dir(spark, kind)
+        build(root)
+        _STORES[key] = root
+    return _STORES[key]
+
+
+def landed_folder(spark: SparkSession, folder: str) -> str:
+    """Folder holding every delivery of ``folder`` landed as CSV batch files."""
+    return _memo_dir(
+        spark, folder, "landing", lambda root: landing.land_batches(appointments(spark, folder), root)
+    )
+
+
+def replayed_store(spark: SparkSession, folder: str) -> str:
+    """Ingest store after replaying every delivery of ``folder`` in order."""
+    return _memo_dir(
+        spark,
+        folder,
+        "replay",
+        lambda root: ingest.replay(spark, appointments(spark, folder), deliveries(spark, folder), root),
+    )
+
+
+def land_delivery_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every delivery as numbered CSV batch files; report what was landed."""
+    root = new_work_dir(spark, "landing")
+    landing.land_batches(appointments(spark, folder), root)
+    return landing.landing_report(spark, root)
+
+
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed batch files read back with the declared schema."""
+    return landing.csv_scan(spark, landed_folder(spark, folder))
+
+
+def batch_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch files of the landed deliveries, in numeric batch order."""
+    return landing.batch_discovery(spark, landed_folder(spark, folder))
+
+
+def batch_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch and line counts per delivery, as landing reports them."""
+    return landing.batch_manifest(appointments(spark, folder), deliveries(spark, folder))
+
+
+def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the latest delivery against the state of the one before it."""
+    order = ingest.delivery_order(deliveries(spark, folder))
+    lines = appointments(spark, folder)
+    root = new_work_dir(spark, "ingest")
+    if len(order) > 1:
+        previous = lines.where(F.col("delivery_id") == F.lit(order[-2]))
+        ingest.publish_state(spark, previous, root, len(order) - 1)
+    latest = lines.where(F.col("delivery_id") == F.lit(order[-1]))
+    ingest.ingest_delivery(spark, latest, root, len(order))
+    return ingest.ingested_rows(spark, root)
+
+
+def replay_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """History written by ingesting every delivery in arrival order."""
+    return ingest.ingested_rows(spark, replayed_store(spark, folder))
+
+
+def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-batch audit of every delivery's ingest run."""
+    audit = ingest.read_audit(spark, replayed_store(spark, folder))
+    return audit.select(*ingest.AUDIT_COLUMNS)
+
+
+def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One summary row per ingest run of the replay."""
+    return ingest.run_summary(spark, replayed_store(spark, folder))
