@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from attendflow.operators import changes, clean, duplicates, features, history, metrics, profile
 from attendflow.operators.batching import with_batch_numbers
 from attendflow.schema import APPOINTMENTS, KEY, POSITION
-from attendflow.plans import ingest
+from attendflow.operators import models as model_ops
+from attendflow.plans import end_to_end as pipeline_run
+from attendflow.plans import ingest, training
 from attendflow.sources import landing
+from attendflow.streaming import ingest_stream as stream
 from attendflow.sources.tables import new_work_dir, read_table
 
 
@@ -434,3 +437,158 @@ def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row per ingest run of the replay."""
     return ingest.run_summary(spark, replayed_store(spark, folder))
+
+
+# ------------------------------------------------------------------ models
+
+
+def trained_models(spark: SparkSession, folder: str) -> str:
+    """Folder of the three models trained on the history of ``folder``."""
+    return _memo_dir(
+        spark,
+        folder,
+        "models",
+        lambda root: training.train_all(spark, appointment_history(spark, folder), root),
+    )
+
+
+def _held_out(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    stored = training.read_predictions(spark, trained_models(spark, folder))
+    return stored.where(F.col("model") == F.lit(name)).select(
+        KEY, "label", "prediction", "probability", "raw_prediction"
+    )
+
+
+def train_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out scores of the three models trained on the history."""
+    return training.read_predictions(spark, trained_models(spark, folder)).select(
+        *training.PREDICTION_COLUMNS
+    )
+
+
+def train_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out scores of the weighted, scaled logistic regression."""
+    return _held_out(spark, folder, "Logistic Regression")
+
+
+def train_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out scores of the weighted random forest."""
+    return _held_out(spark, folder, "Random Forest")
+
+
+def train_boosted(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out scores of the unweighted gradient-boosted trees."""
+    return _held_out(spark, folder, "GBT")
+
+
+def train_boosted_weighted(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out scores of gradient-boosted trees trained with class weights."""
+    name = "GBT weighted"
+    spec = {name: model_ops.boosted_pipeline(APPOINTMENTS, weight_col=model_ops.WEIGHT)}
+    root = _memo_dir(
+        spark,
+        folder,
+        "boosted-weighted",
+        lambda r: training.train_all(spark, appointment_history(spark, folder), r, specs=spec),
+    )
+    return training.read_predictions(spark, root).select(
+        KEY, "label", "prediction", "probability", "raw_prediction"
+    )
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance and rank of the ten features in both tree models."""
+    loaded = training.load_models(trained_models(spark, folder), ["Random Forest", "GBT"])
+    parts = [model_ops.feature_importances(spark, m, n) for n, m in loaded.items()]
+    return parts[0].unionByName(parts[1])
+
+
+def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """Intercept and scaled-feature coefficients of the logistic regression."""
+    loaded = training.load_models(trained_models(spark, folder), ["Logistic Regression"])
+    return model_ops.logistic_terms(spark, loaded["Logistic Regression"])
+
+
+def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out rows re-scored by each reloaded model, and how many differ."""
+    return training.roundtrip_differences(
+        spark, trained_models(spark, folder), appointment_history(spark, folder)
+    )
+
+
+def score_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable history row scored by the three saved models."""
+    loaded = training.load_models(trained_models(spark, folder))
+    rows = features.usable_rows(appointment_history(spark, folder))
+    return training.score_rows(loaded, rows, ["run_id", "batch_no", KEY, "label"])
+
+
+def score_new_appointments(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned rows of the latest delivery scored by the saved models."""
+    loaded = training.load_models(trained_models(spark, folder))
+    lines = appointments(spark, folder).join(latest_delivery(spark, folder), "delivery_id", "left_semi")
+    rows = features.usable_rows(clean.clean_table(lines))
+    return training.score_rows(loaded, rows, [KEY])
+
+
+def score_changed_appointments(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows each delivery's ingest wrote, scored by the saved models."""
+    loaded = training.load_models(trained_models(spark, folder))
+    rows = features.usable_rows(replay_deliveries(spark, folder))
+    return training.score_rows(loaded, rows, ["delivery_id", "batch_no", KEY])
+
+
+def end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+    """Land, ingest, train on the combined history, evaluate and rank."""
+    return pipeline_run.run(
+        spark,
+        appointments(spark, folder),
+        deliveries(spark, folder),
+        appointment_history(spark, folder),
+        new_work_dir(spark, "end-to-end"),
+    )
+
+
+# --------------------------------------------------------------- streaming
+
+
+def streamed_store(spark: SparkSession, folder: str, with_models: bool = False) -> str:
+    """Store written by streaming the landed batch files of ``folder``."""
+    models_dir = trained_models(spark, folder) if with_models else None
+
+    def build(root: str) -> None:
+        stream.run_ingest_stream(
+            spark,
+            landed_folder(spark, folder),
+            f"{root}/store",
+            deliveries(spark, folder),
+            f"{root}/checkpoint",
+            models_dir=models_dir,
+        )
+
+    return _memo_dir(spark, folder, "stream-scored" if with_models else "stream", build) + "/store"
+
+
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """History appended by streaming every landed batch file."""
+    return stream.stream_history(spark, streamed_store(spark, folder))
+
+
+def stream_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit row of every streamed batch file."""
+    return stream.stream_audit(spark, streamed_store(spark, folder))
+
+
+def stream_label_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running counts of streamed rows per label, after the last file."""
+    return stream.latest_label_counts(spark, streamed_store(spark, folder))
+
+
+def stream_upsert_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Current row per appointment, merged from every streamed batch file."""
+    return stream.stream_current(spark, streamed_store(spark, folder))
+
+
+def stream_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of streamed rows by the saved models."""
+    return stream.stream_scores(spark, streamed_store(spark, folder, with_models=True))

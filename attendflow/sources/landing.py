@@ -55,18 +55,20 @@ def land_batches(lines: DataFrame, root: str, size: int = 10_000) -> None:
     )
 
 
-def read_landed(spark: SparkSession, root: str) -> DataFrame:
+def read_landed(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Read landed batch files with the declared schema.
 
     Only ``*.csv`` files count (completion markers, checksums, partial
     ``.csv.tmp`` files and notes are skipped). Every file's header must name
     the declared columns in order; otherwise the read fails naming the file.
-    A missing folder reads as an empty table.
+    A missing folder reads as an empty table. ``base`` is the landing root
+    when ``root`` is one delivery's folder inside it.
     """
     if not path_exists(spark, root):
         return spark.createDataFrame([], LANDED_FOLDER_SCHEMA)
+    reader = spark.read.option("basePath", base) if base else spark.read
     return (
-        spark.read.schema(LANDED_FOLDER_SCHEMA)
+        reader.schema(LANDED_FOLDER_SCHEMA)
         .options(**_CSV_OPTIONS)
         .option("enforceSchema", "false")
         .option("multiLine", "true")
