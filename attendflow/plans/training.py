@@ -28,11 +28,18 @@ PREDICTION_COLUMNS = ["model", KEY, "label", "prediction", "probability", "raw_p
 
 
 def training_rows(history: DataFrame, preset: Preset = APPOINTMENTS) -> DataFrame:
-    """Usable history rows with ``class_weight`` and ``side``."""
+    """Usable history rows with ``class_weight`` and ``side``.
+
+    The rows are spread over at least the session's default parallelism:
+    MLlib's iterations run one task per partition, and a small history file
+    would otherwise train on a single core.
+    """
     weights = features.class_weights(history).select("label", models.WEIGHT)
     usable = features.usable_rows(history, preset.features)
     weighted = usable.join(F.broadcast(weights), "label", "inner")
-    return features.with_split_side(weighted, preset.split_fraction, preset.split_seed)
+    parallelism = history.sparkSession.sparkContext.defaultParallelism
+    spread = weighted.repartition(max(parallelism, history.rdd.getNumPartitions()))
+    return features.with_split_side(spread, preset.split_fraction, preset.split_seed)
 
 
 def pipelines(preset: Preset = APPOINTMENTS) -> dict[str, Pipeline]:
