@@ -11,6 +11,7 @@ text is written as ``""`` and NULL as the marker ``\\N``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,27 +56,45 @@ def land_batches(lines: DataFrame, root: str, size: int = 10_000) -> None:
     )
 
 
-def read_landed(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+BATCH_FILES = "delivery_id=*/batch_no=*/*.csv"
+
+
+def batch_file_glob(root: str, delivery_id: int | None = None) -> str:
+    """Glob of the batch files of a landed folder (or of one delivery in it)."""
+    delivery = "*" if delivery_id is None else str(delivery_id)
+    return f"{root.rstrip('/')}/delivery_id={delivery}/batch_no=*/*.csv"
+
+
+def _scan(spark: SparkSession, root: str, delivery_id: int | None = None) -> DataFrame | None:
+    if not path_exists(spark, root):
+        return None
+    try:
+        return (
+            spark.read.schema(LANDED_FOLDER_SCHEMA)
+            .options(**_CSV_OPTIONS)
+            .option("basePath", root)
+            .option("enforceSchema", "false")
+            .option("multiLine", "true")
+            .option("mode", "FAILFAST")
+            .csv(batch_file_glob(root, delivery_id))
+        )
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+
+
+def read_landed(spark: SparkSession, root: str, delivery_id: int | None = None) -> DataFrame:
     """Read landed batch files with the declared schema.
 
-    Only ``*.csv`` files count (completion markers, checksums, partial
-    ``.csv.tmp`` files and notes are skipped). Every file's header must name
-    the declared columns in order; otherwise the read fails naming the file.
-    A missing folder reads as an empty table. ``base`` is the landing root
-    when ``root`` is one delivery's folder inside it.
+    Only ``delivery_id=*/batch_no=*/*.csv`` files are read: completion markers,
+    checksums, partial ``.csv.tmp`` files, notes and empty folders are never
+    listed. Every file's header must name the declared columns in order;
+    otherwise the read fails naming the file. A folder without batch files
+    reads as an empty table.
     """
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], LANDED_FOLDER_SCHEMA)
-    reader = spark.read.option("basePath", base) if base else spark.read
-    return (
-        reader.schema(LANDED_FOLDER_SCHEMA)
-        .options(**_CSV_OPTIONS)
-        .option("enforceSchema", "false")
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .option("pathGlobFilter", "*.csv")
-        .csv(root)
-    )
+    scanned = _scan(spark, root, delivery_id)
+    return scanned if scanned is not None else spark.createDataFrame([], LANDED_FOLDER_SCHEMA)
 
 
 def csv_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -100,9 +119,10 @@ def landing_report(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_discovery(spark: SparkSession, root: str) -> DataFrame:
     """Batch files of a landed folder in numeric batch order, with line counts."""
-    files = read_landed(spark, root).select(
-        "delivery_id", "batch_no", F.col("_metadata.file_path").alias("_file")
-    )
+    scanned = _scan(spark, root)
+    if scanned is None:
+        return spark.createDataFrame([], "delivery_id int, batch_no int, line_count bigint")
+    files = scanned.select("delivery_id", "batch_no", F.col("_metadata.file_path").alias("_file"))
     return (
         files.groupBy("delivery_id", "batch_no", "_file")
         .agg(F.count("*").alias("line_count"))
