@@ -7,8 +7,8 @@ shifted to ``K`` (``delivery_id + 1``) so that every delivery is compared with
 its predecessor in one join instead of a loop over deliveries.
 
 The right side of each join is de-duplicated first (one row per content or
-key), so it never multiplies rows; hot contents on the left side are split by
-adaptive skew-join handling of the left anti / left outer join.
+key), so it never multiplies rows; hot contents or keys on the left side are
+salted over several tasks (see ``operators.joins.salted_join``).
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from attendflow.functions.dates import parse_stamp
 from attendflow.functions.fingerprint import plain_fingerprint, row_fingerprint
+from attendflow.operators.joins import salted_join
 from attendflow.schema import KEY, POSITION, RAW_COLUMNS
 
 
@@ -62,22 +63,20 @@ def changed_lines(hashed: DataFrame, previous: DataFrame) -> DataFrame:
     """Lines whose content matches no row of ``previous`` for the same delivery.
 
     ``previous`` holds ``delivery_id`` and ``row_hash`` (any state table).
+    Contents copied onto very many lines are spread over several tasks.
     """
     prev = previous.select("delivery_id", "row_hash").distinct()
-    return hashed.join(prev, ["delivery_id", "row_hash"], "left_anti")
+    return salted_join(hashed, prev, ["delivery_id", "row_hash"], "left_anti", spread_by=[POSITION])
 
 
 def with_existing_key(lines: DataFrame, reference_lines: DataFrame) -> DataFrame:
-    """Add ``existing_key``: the key (NULL matching NULL) occurs in ``K - 1``."""
-    prev = previous_keys(reference_lines).withColumnRenamed("delivery_id", "_prev_delivery")
-    cond = (F.col("delivery_id") == F.col("_prev_delivery")) & F.col(KEY).eqNullSafe(
-        F.col("_prev_key")
-    )
-    return (
-        lines.join(prev, cond, "left")
-        .withColumn("existing_key", F.col("_prev_hit").isNotNull())
-        .drop("_prev_delivery", "_prev_key", "_prev_hit")
-    )
+    """Add ``existing_key``: the key (NULL matching NULL) occurs in ``K - 1``.
+
+    The NULL key or any other very frequent key is spread over several tasks.
+    """
+    prev = previous_keys(reference_lines).withColumnRenamed("_prev_key", KEY)
+    joined = salted_join(lines, prev, ["delivery_id", KEY], "left", spread_by=[POSITION], null_safe=True)
+    return joined.withColumn("existing_key", F.col("_prev_hit").isNotNull()).drop("_prev_hit")
 
 
 def changed_rows(hashed: DataFrame) -> DataFrame:
