@@ -14,12 +14,17 @@ task, so ranks are built in two steps:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_WIDTH = 1 << 20
 
 
+def _floor_div(value: Column, divisor: int) -> Column:
+    """Exact integer floor division: decimal arithmetic, no rounding through doubles."""
+    return F.floor(value.cast("decimal(38,0)") / F.lit(divisor)).cast("long")
+
+
 def with_line_rank(
     lines: DataFrame,
     group: str = "delivery_id",
@@ -28,7 +33,7 @@ def with_line_rank(
     rank_col: str = "line_rank",
 ) -> DataFrame:
     """Add the 0-based rank of each line by ``position`` within ``group``."""
-    blk = F.floor(F.col(position) / F.lit(block_width)).alias("_blk")
+    blk = _floor_div(F.col(position).cast("long"), block_width)
     tagged = lines.withColumn("_blk", blk)
     counts = tagged.groupBy(group, "_blk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_blk").rowsBetween(
@@ -54,6 +59,5 @@ def with_batch_numbers(
 ) -> DataFrame:
     """Add ``batch_no`` (1-based): ``rank // size + 1`` within ``group``."""
     ranked = with_line_rank(lines, group, position, block_width, "_rank")
-    return ranked.withColumn(
-        "batch_no", (F.floor(F.col("_rank") / F.lit(size)) + F.lit(1)).cast("int")
-    ).drop("_rank")
+    batch = _floor_div(F.col("_rank"), size) + F.lit(1)
+    return ranked.withColumn("batch_no", batch.cast("int")).drop("_rank")
