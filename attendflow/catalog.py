@@ -592,3 +592,8 @@ def stream_upsert_current(spark: SparkSession, folder: str) -> DataFrame:
 def stream_score(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of streamed rows by the saved models."""
     return stream.stream_scores(spark, streamed_store(spark, folder, with_models=True))
+
+
+def calibration_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted against observed miss rate per model and probability band."""
+    return metrics.calibration_table(predictions(spark, folder))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from attendflow.functions.dates import parse_stamp
 from attendflow.functions.fingerprint import plain_fingerprint, row_fingerprint
-from attendflow.operators.joins import salted_join
+from attendflow.operators.joins import HOT_KEY_ROWS, salted_join
 from attendflow.schema import KEY, POSITION, RAW_COLUMNS
 
 
@@ -79,12 +79,34 @@ def with_existing_key(lines: DataFrame, reference_lines: DataFrame) -> DataFrame
     return joined.withColumn("existing_key", F.col("_prev_hit").isNotNull()).drop("_prev_hit")
 
 
-def changed_rows(hashed: DataFrame) -> DataFrame:
-    """Changed lines of every delivery against its predecessor."""
-    changed = changed_lines(hashed, previous_contents(hashed))
-    return with_existing_key(changed, hashed).select(
-        "delivery_id", POSITION, KEY, "existing_key"
+def content_counts(hashed: DataFrame) -> DataFrame:
+    """One row per delivery and content: its key and how many lines carry it."""
+    return hashed.groupBy("delivery_id", "row_hash").agg(
+        F.min(KEY).alias(KEY), F.count("*").alias("copies")
+    )
+
+
+def changed_rows(hashed: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Changed lines of every delivery against its predecessor.
+
+    The comparison runs on distinct contents (copies of a line collapse
+    map-side, so both sides of the joins are unique per content); only the
+    final step maps the changed contents back to their lines, salting the
+    contents carried by more than ``hot_rows`` lines.
+    """
+    contents = content_counts(hashed)
+    previous = _shift_to_next(contents.select("delivery_id", "row_hash"))
+    changed = contents.join(previous, ["delivery_id", "row_hash"], "left_anti")
+    earlier_keys = _shift_to_next(contents.select("delivery_id", KEY).distinct()).withColumn(
+        "_prev_hit", F.lit(True)
     )
+    flagged = salted_join(
+        changed, earlier_keys, ["delivery_id", KEY], "left", spread_by=["row_hash"], null_safe=True
+    ).select("delivery_id", "row_hash", F.col("_prev_hit").isNotNull().alias("existing_key"))
+    hot = contents.where(F.col("copies") > F.lit(hot_rows)).select("delivery_id", "row_hash")
+    lines = hashed.select("delivery_id", POSITION, KEY, "row_hash")
+    out = salted_join(lines, flagged, ["delivery_id", "row_hash"], "inner", spread_by=[POSITION], hot_keys=hot)
+    return out.select("delivery_id", POSITION, KEY, "existing_key")
 
 
 def change_classification(hashed: DataFrame, deliveries: DataFrame) -> DataFrame:

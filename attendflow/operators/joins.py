@@ -65,25 +65,32 @@ def salted_join(
     null_safe: bool = False,
     hot_rows: int = HOT_KEY_ROWS,
     salts: int = SALT_BUCKETS,
+    hot_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join on ``keys`` (NULL equal to NULL if ``null_safe``), hot keys salted.
 
     ``right`` must hold at most one row per key. ``how`` is one of ``inner``,
     ``left``, ``left_semi`` or ``left_anti``. Output columns are those of
     ``left`` followed by the non-key columns of ``right`` (none for semi and
-    anti joins).
+    anti joins). ``hot_keys`` (the ``keys`` columns of the keys to salt, a
+    bounded list) skips counting ``left`` when the caller already knows them.
     """
     lk = left.select("*", *_key_columns(left, keys, null_safe))
     rk = right.select(
         *[c for c in right.columns if c not in keys], *_key_columns(right, keys, null_safe)
     )
     join_cols = [c for c in lk.columns if c.startswith("_jk") or c.startswith("_jn")]
-    hot = (
-        lk.groupBy(*join_cols)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > F.lit(hot_rows))
-        .select(*join_cols, F.lit(True).alias("_hot"))
-    )
+    if hot_keys is None:
+        hot = (
+            lk.groupBy(*join_cols)
+            .agg(F.count("*").alias("_rows"))
+            .where(F.col("_rows") > F.lit(hot_rows))
+            .select(*join_cols, F.lit(True).alias("_hot"))
+        )
+    else:
+        hot = hot_keys.select(*_key_columns(hot_keys, keys, null_safe)).distinct().withColumn(
+            "_hot", F.lit(True)
+        )
     salted_left = lk.join(F.broadcast(hot), join_cols, "left").withColumn(
         "_salt",
         F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(salts))).otherwise(

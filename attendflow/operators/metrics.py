@@ -313,3 +313,20 @@ def best_model(comparison: DataFrame) -> DataFrame:
         F.col("_best.weighted_f1").alias("best_weighted_f1"),
         (F.col("_best.auc_roc") - F.col("_worst.auc_roc")).alias("auc_gap"),
     )
+
+
+def calibration_table(predictions: DataFrame, bands: int = 10) -> DataFrame:
+    """Predicted against observed miss rate per model and probability band.
+
+    Band ``b`` holds rows whose predicted miss probability lies in
+    ``[b / bands, (b + 1) / bands)`` (the last band includes 1). A
+    well-calibrated model has ``mean_predicted`` close to ``observed_rate``.
+    Fixed-width bands make this one aggregation with map-side combining.
+    """
+    p = F.col("probability")[1]
+    band = F.least(F.floor(p * F.lit(bands)), F.lit(bands - 1)).cast("int")
+    return predictions.groupBy("model", band.alias("band")).agg(
+        F.count("*").alias("row_count"),
+        F.avg(p).alias("mean_predicted"),
+        F.avg(F.col("label").cast("double")).alias("observed_rate"),
+    )

@@ -22,7 +22,7 @@ from attendflow.sources.tables import path_exists
 
 NULL_MARKER = "\\N"
 
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": "true",
     "nullValue": NULL_MARKER,
     "ignoreLeadingWhiteSpace": "false",
@@ -50,7 +50,7 @@ def land_batches(lines: DataFrame, root: str, size: int = 10_000) -> None:
         .repartition("delivery_id", "batch_no")
         .sortWithinPartitions("delivery_id", "batch_no", POSITION)
         .write.mode("errorifexists")
-        .options(**_CSV_OPTIONS)
+        .options(**CSV_OPTIONS)
         .partitionBy("delivery_id", "batch_no")
         .csv(root)
     )
@@ -71,7 +71,7 @@ def _scan(spark: SparkSession, root: str, delivery_id: int | None = None) -> Dat
     try:
         return (
             spark.read.schema(LANDED_FOLDER_SCHEMA)
-            .options(**_CSV_OPTIONS)
+            .options(**CSV_OPTIONS)
             .option("basePath", root)
             .option("enforceSchema", "false")
             .option("multiLine", "true")

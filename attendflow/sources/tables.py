@@ -9,8 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read ``<folder>/<name>.parquet``, spread over the cluster if it is small."""
+    return spread_small_input(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a table held in fewer files than the session has cores.
+
+    A single small file is read by one task (Parquet splits by row group), so
+    per-row work before the first shuffle (hashing, parsing) would run on one
+    core. Large tables span many files and are left as they are: no shuffle
+    is added where the scan is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < cores:
+        return df.repartition(cores)
+    return df
 
 
 def shared_root(spark: SparkSession) -> str:
