@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_WIDTH = 1 << 20
+DEFAULT_BLOCK_WIDTH = 1 << 16
 
 
 def _floor_div(value: Column, divisor: int) -> Column:
