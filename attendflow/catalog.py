@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attendflow.functions.dates import clamp_lower, parse_stamp, stamp_ok, visit_weekday, wait_days_raw
+from attendflow.functions.encode import exact_indicator
 from attendflow.operators import changes, clean, duplicates, features, history, metrics, profile
 from attendflow.operators.batching import with_batch_numbers
 from attendflow.schema import APPOINTMENTS, KEY, POSITION
@@ -64,8 +66,6 @@ def age_range_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Booking and visit instants, with flags for present-but-malformed texts."""
-    from attendflow.functions.dates import parse_stamp, stamp_ok
-
     return appointments(spark, folder).select(
         "delivery_id",
         POSITION,
@@ -78,8 +78,6 @@ def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 def wait_days(spark: SparkSession, folder: str) -> DataFrame:
     """Days from booking to visit, raw and clamped at zero."""
-    from attendflow.functions.dates import clamp_lower, wait_days_raw
-
     raw = wait_days_raw("scheduled_day", "appointment_day")
     return appointments(spark, folder).select(
         "delivery_id", POSITION, raw.alias("raw_wait"), clamp_lower(raw, 0).alias("wait_days")
@@ -88,8 +86,6 @@ def wait_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def appointment_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Weekday of each visit, 1 = Sunday to 7 = Saturday."""
-    from attendflow.functions.dates import visit_weekday
-
     return appointments(spark, folder).select(
         "delivery_id", POSITION, visit_weekday("appointment_day").alias("appointment_weekday")
     )
@@ -97,8 +93,6 @@ def appointment_weekday(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Training label: 1 for an outcome of exactly 'Yes'."""
-    from attendflow.functions.encode import exact_indicator
-
     return appointments(spark, folder).select(
         "delivery_id", POSITION, exact_indicator("no_show", APPOINTMENTS.positive_outcome).alias("label")
     )
@@ -106,8 +100,6 @@ def label_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def gender_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Gender indicator: 1 for exactly 'F'."""
-    from attendflow.functions.encode import exact_indicator
-
     return appointments(spark, folder).select(
         "delivery_id",
         POSITION,

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from attendflow.schema import APPOINTMENTS, FEATURES, KEY, Preset
+from attendflow.schema import APPOINTMENTS, FEATURES, KEY
 
 
 
