@@ -86,15 +86,12 @@ def content_counts(hashed: DataFrame) -> DataFrame:
     )
 
 
-def changed_rows(hashed: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Changed lines of every delivery against its predecessor.
+def changed_contents(contents: DataFrame) -> DataFrame:
+    """Contents of each delivery absent from its predecessor, with ``existing_key``.
 
-    The comparison runs on distinct contents (copies of a line collapse
-    map-side, so both sides of the joins are unique per content); only the
-    final step maps the changed contents back to their lines, salting the
-    contents carried by more than ``hot_rows`` lines.
+    ``contents`` is ``content_counts``: one row per delivery and content, so
+    both sides of the anti join are unique and copies never skew it.
     """
-    contents = content_counts(hashed)
     previous = _shift_to_next(contents.select("delivery_id", "row_hash"))
     changed = contents.join(previous, ["delivery_id", "row_hash"], "left_anti")
     earlier_keys = _shift_to_next(contents.select("delivery_id", KEY).distinct()).withColumn(
@@ -102,7 +99,21 @@ def changed_rows(hashed: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     )
     flagged = salted_join(
         changed, earlier_keys, ["delivery_id", KEY], "left", spread_by=["row_hash"], null_safe=True
-    ).select("delivery_id", "row_hash", F.col("_prev_hit").isNotNull().alias("existing_key"))
+    )
+    return flagged.select(
+        "delivery_id", "row_hash", KEY, "copies", F.col("_prev_hit").isNotNull().alias("existing_key")
+    )
+
+
+def changed_rows(hashed: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Changed lines of every delivery against its predecessor.
+
+    The comparison runs on distinct contents (copies of a line collapse
+    map-side); only the final step maps the changed contents back to their
+    lines, salting the contents carried by more than ``hot_rows`` lines.
+    """
+    contents = content_counts(hashed)
+    flagged = changed_contents(contents).select("delivery_id", "row_hash", "existing_key")
     hot = contents.where(F.col("copies") > F.lit(hot_rows)).select("delivery_id", "row_hash")
     lines = hashed.select("delivery_id", POSITION, KEY, "row_hash")
     out = salted_join(lines, flagged, ["delivery_id", "row_hash"], "inner", spread_by=[POSITION], hot_keys=hot)
@@ -115,9 +126,14 @@ def change_classification(hashed: DataFrame, deliveries: DataFrame) -> DataFrame
     Only deliveries listed in ``deliveries`` are reported. A key is unchanged
     when the set of its distinct contents is the same in both deliveries.
     """
-    contents = hashed.where(F.col(KEY).isNotNull()).select("delivery_id", KEY, "row_hash").distinct()
-    current = contents.select("delivery_id", KEY, "row_hash", F.lit(1).alias("in_cur"), F.lit(0).alias("in_prev"))
-    earlier = _shift_to_next(contents).select(
+    return classify_keys(content_counts(hashed), deliveries)
+
+
+def classify_keys(contents: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``change_classification`` from per-content rows (``content_counts``)."""
+    keyed = contents.where(F.col(KEY).isNotNull()).select("delivery_id", KEY, "row_hash")
+    current = keyed.select("delivery_id", KEY, "row_hash", F.lit(1).alias("in_cur"), F.lit(0).alias("in_prev"))
+    earlier = _shift_to_next(keyed).select(
         "delivery_id", KEY, "row_hash", F.lit(0).alias("in_cur"), F.lit(1).alias("in_prev")
     )
     per_content = (
@@ -141,17 +157,19 @@ def change_classification(hashed: DataFrame, deliveries: DataFrame) -> DataFrame
 
 
 def delivery_change_counts(hashed: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Per delivery: lines, changed lines and key statuses against ``K - 1``."""
-    lines = hashed.groupBy("delivery_id").agg(F.count("*").alias("line_count"))
-    changed = (
-        changed_rows(hashed)
-        .groupBy("delivery_id")
-        .agg(
-            F.count("*").alias("changed_lines"),
-            F.count_if(F.col("existing_key")).alias("changed_existing_key"),
-        )
+    """Per delivery: lines, changed lines and key statuses against ``K - 1``.
+
+    Everything derives from one per-content aggregate: a changed content
+    contributes its number of copies to the changed-line counts, so no join
+    touches individual lines.
+    """
+    contents = content_counts(hashed)
+    lines = contents.groupBy("delivery_id").agg(F.sum("copies").alias("line_count"))
+    changed = changed_contents(contents).groupBy("delivery_id").agg(
+        F.sum("copies").alias("changed_lines"),
+        F.sum(F.when(F.col("existing_key"), F.col("copies")).otherwise(0)).alias("changed_existing_key"),
     )
-    statuses = change_classification(hashed, deliveries).groupBy("delivery_id").agg(
+    statuses = classify_keys(contents, deliveries).groupBy("delivery_id").agg(
         *[
             F.count_if(F.col("status") == F.lit(s)).alias(f"{s}_keys")
             for s in ("new", "modified", "unchanged", "deleted")
