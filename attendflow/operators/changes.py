@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from attendflow.functions.dates import parse_stamp
 from attendflow.functions.fingerprint import plain_fingerprint, row_fingerprint
 from attendflow.operators.joins import HOT_KEY_ROWS, salted_join
+from attendflow.sources.tables import materialize
 from attendflow.schema import KEY, POSITION, RAW_COLUMNS
 
 
@@ -109,10 +110,12 @@ def changed_rows(hashed: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Changed lines of every delivery against its predecessor.
 
     The comparison runs on distinct contents (copies of a line collapse
-    map-side); only the final step maps the changed contents back to their
-    lines, salting the contents carried by more than ``hot_rows`` lines.
+    map-side; the per-content table is computed once and checkpointed since
+    four branches read it); only the final step maps the changed contents
+    back to their lines, salting the contents carried by more than
+    ``hot_rows`` lines.
     """
-    contents = content_counts(hashed)
+    contents = materialize(content_counts(hashed))
     flagged = changed_contents(contents).select("delivery_id", "row_hash", "existing_key")
     hot = contents.where(F.col("copies") > F.lit(hot_rows)).select("delivery_id", "row_hash")
     lines = hashed.select("delivery_id", POSITION, KEY, "row_hash")
@@ -126,7 +129,7 @@ def change_classification(hashed: DataFrame, deliveries: DataFrame) -> DataFrame
     Only deliveries listed in ``deliveries`` are reported. A key is unchanged
     when the set of its distinct contents is the same in both deliveries.
     """
-    return classify_keys(content_counts(hashed), deliveries)
+    return classify_keys(materialize(content_counts(hashed)), deliveries)
 
 
 def classify_keys(contents: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -159,11 +162,11 @@ def classify_keys(contents: DataFrame, deliveries: DataFrame) -> DataFrame:
 def delivery_change_counts(hashed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per delivery: lines, changed lines and key statuses against ``K - 1``.
 
-    Everything derives from one per-content aggregate: a changed content
-    contributes its number of copies to the changed-line counts, so no join
-    touches individual lines.
+    Everything derives from one per-content aggregate, computed once and
+    checkpointed: a changed content contributes its number of copies to the
+    changed-line counts, so no join touches individual lines.
     """
-    contents = content_counts(hashed)
+    contents = materialize(content_counts(hashed))
     lines = contents.groupBy("delivery_id").agg(F.sum("copies").alias("line_count"))
     changed = changed_contents(contents).groupBy("delivery_id").agg(
         F.sum("copies").alias("changed_lines"),

@@ -12,7 +12,8 @@ is built in parts:
 1. rows are aggregated per (model, score) with map-side combining;
 2. approximate quantiles of each model's distinct scores cut them into
    ``buckets`` ranges of about equal size;
-3. a small per-bucket total table gives each bucket's offset;
+3. a small per-bucket total table gives each bucket's offset (the
+   per-score table feeds three branches, so it is checkpointed once);
 4. a window inside each (model, bucket) adds the running part.
 
 Areas are then sums of per-point terms, so no lag over the curve is needed:
@@ -29,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attendflow.schema import MODEL_NAMES
+from attendflow.sources.tables import materialize
 
 
 
@@ -124,9 +126,11 @@ def score_points(scored: DataFrame, buckets: int = 128, accuracy: int = 10_000)
     score), ``cum_p``/``cum_n`` (at or above it), ``cum_d`` (distinct scores at
     or above it) and the model totals ``P``, ``N``, ``D``.
     """
-    per_score = scored.groupBy("model", "score").agg(
-        F.count_if(F.col("label") == 1).alias("p"),
-        F.count_if(F.col("label") == 0).alias("n"),
+    per_score = materialize(
+        scored.groupBy("model", "score").agg(
+            F.count_if(F.col("label") == 1).alias("p"),
+            F.count_if(F.col("label") == 0).alias("n"),
+        )
     )
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = per_score.groupBy("model").agg(

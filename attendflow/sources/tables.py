@@ -34,6 +34,17 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage (reliable checkpoint).
+
+    For an intermediate table read by several branches of a plan: without it
+    each branch would rescan and recompute the input. The files go to the
+    session's checkpoint folder, which survives the loss of executors.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder path no other run uses, under the shared root."""
     return f"{shared_root(spark)}/attendflow/{name}-{uuid.uuid4().hex[:12]}"
