@@ -20,7 +20,7 @@ from attendflow.operators.batching import with_batch_numbers
 from attendflow.schema import APPOINTMENTS, KEY, POSITION
 from attendflow.operators import models as model_ops
 from attendflow.plans import end_to_end as pipeline_run
-from attendflow.plans import ingest, training
+from attendflow.plans import current, ingest, training
 from attendflow.sources import landing
 from attendflow.streaming import ingest_stream as stream
 from attendflow.sources.tables import new_work_dir, read_table
@@ -239,8 +239,13 @@ def history_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_current_appointments(spark: SparkSession, folder: str) -> DataFrame:
-    """Current cleaned row per appointment after merging every delivery."""
-    return history.current_appointments(appointments(spark, folder), deliveries(spark, folder))
+    """Current cleaned row per appointment after merging each delivery in turn."""
+    log = deliveries(spark, folder)
+    lines = appointments(spark, folder)
+    root = new_work_dir(spark, "current")
+    for delivery_id in ingest.delivery_order(log):
+        current.upsert_delivery(spark, lines.where(F.col("delivery_id") == F.lit(delivery_id)), log, root)
+    return current.current_table(spark, root)
 
 
 # ---------------------------------------------------------------- features
