@@ -11,7 +11,8 @@ is built in parts:
 
 1. rows are aggregated per (model, score) with map-side combining;
 2. approximate quantiles of each model's distinct scores cut them into
-   ``buckets`` ranges of about equal size;
+   ranges of about equal size, one range per million distinct scores (at
+   least 16), assigned by binary search;
 3. a small per-bucket total table gives each bucket's offset (the
    per-score table feeds three branches, so it is checkpointed once);
 4. a window inside each (model, bucket) adds the running part.
@@ -26,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,12 +121,37 @@ def scored_rows(predictions: DataFrame) -> DataFrame:
     return predictions.select("model", F.col("raw_prediction")[1].alias("score"), "label")
 
 
-def score_points(scored: DataFrame, buckets: int = 128, accuracy: int = 10_000) -> DataFrame:
+def _bucketed(per_score: DataFrame, rows_per_bucket: int, min_buckets: int) -> DataFrame:
+    """Add ``_bucket`` (0 for the highest scores) from per-model score quantiles.
+
+    Each model gets ``max(min_buckets, distinct scores / rows_per_bucket)``
+    buckets. The cut points (a few per million distinct scores, one small
+    list per model) come back to the driver and MLlib's ``Bucketizer``
+    assigns buckets by binary search on the executors.
+    """
+    sizes = {r["model"]: r["n"] for r in per_score.groupBy("model").agg(F.count("*").alias("n")).collect()}
+    parts = []
+    for model, distinct in sorted(sizes.items()):
+        buckets = max(min_buckets, -(-distinct // rows_per_bucket))
+        cuts = [i / buckets for i in range(1, buckets)]
+        rows = per_score.where(F.col("model") == F.lit(model))
+        bounds = rows.agg(F.percentile_approx("score", cuts, max(10_000, 10 * buckets))).collect()[0][0]
+        splits = [float("-inf")] + sorted(set(float(b) for b in bounds)) + [float("inf")]
+        top = len(splits) - 2
+        index = Bucketizer(splits=splits, inputCol="score", outputCol="_index", handleInvalid="keep").transform(rows)
+        parts.append(index.withColumn("_bucket", (F.lit(top) - F.col("_index")).cast("int")).drop("_index"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def score_points(scored: DataFrame, rows_per_bucket: int = 1_000_000, min_buckets: int = 16) -> DataFrame:
     """One row per model and distinct score, with cumulative counts.
 
     Columns: ``model``, ``score``, ``p``/``n`` (positives / negatives at the
     score), ``cum_p``/``cum_n`` (at or above it), ``cum_d`` (distinct scores at
-    or above it) and the model totals ``P``, ``N``, ``D``.
+    or above it) and the model totals ``tot_p``, ``tot_n``, ``tot_d``.
     """
     per_score = materialize(
         scored.groupBy("model", "score").agg(
@@ -132,17 +159,10 @@ def score_points(scored: DataFrame, buckets: int = 128, accuracy: int = 10_000)
             F.count_if(F.col("label") == 0).alias("n"),
         )
     )
-    cuts = [i / buckets for i in range(1, buckets)]
-    bounds = per_score.groupBy("model").agg(
-        F.percentile_approx("score", cuts, accuracy).alias("_bounds")
-    )
-    bucketed = per_score.join(bounds, "model").select(
-        "model",
-        "score",
-        "p",
-        "n",
-        F.size(F.filter("_bounds", lambda b: b > F.col("score"))).alias("_bucket"),
-    )
+    if per_score.limit(1).count() == 0:
+        empty = "model string, score double, p bigint, n bigint, cum_p bigint, cum_n bigint, cum_d bigint, "
+        return per_score.sparkSession.createDataFrame([], empty + "tot_p bigint, tot_n bigint, tot_d bigint")
+    bucketed = _bucketed(per_score, rows_per_bucket, min_buckets)
     totals = bucketed.groupBy("model", "_bucket").agg(
         F.sum("p").alias("_bp"), F.sum("n").alias("_bn"), F.count("*").alias("_bd")
     )
@@ -242,14 +262,14 @@ def pr_curve(points: DataFrame) -> DataFrame:
     )
 
 
-def auc_table(predictions: DataFrame, buckets: int = 128) -> DataFrame:
+def auc_table(predictions: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Exact ``auc_roc`` and ``auc_pr`` per model."""
-    return curve_areas(score_points(scored_rows(predictions), buckets))
+    return curve_areas(score_points(scored_rows(predictions), rows_per_bucket))
 
 
-def binned_auc(predictions: DataFrame, num_bins: int = 1000, buckets: int = 128) -> DataFrame:
+def binned_auc(predictions: DataFrame, num_bins: int = 1000, rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Areas on at most ``num_bins`` score bins."""
-    return curve_areas(binned_points(score_points(scored_rows(predictions), buckets), num_bins))
+    return curve_areas(binned_points(score_points(scored_rows(predictions), rows_per_bucket), num_bins))
 
 
 # --------------------------------------------------------------- comparison

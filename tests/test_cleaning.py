@@ -117,7 +117,7 @@ def test_line_rank_matches_brute_force_across_blocks_and_gaps(spark):
     # Invented positions with gaps, spread over many small blocks and two groups.
     positions = [(1, p) for p in range(0, 300, 3)] + [(2, p) for p in (5, 6, 7, 100, 101, 5000, 5001)]
     df = spark.createDataFrame(positions, "delivery_id int, line_no bigint")
-    ranked = with_line_rank(df, block_width=8).collect()
+    ranked = with_line_rank(df, block_width=8, fan_out=3).collect()
     got = {(r["delivery_id"], r["line_no"]): r["line_rank"] for r in ranked}
     expected = {}
     for d in (1, 2):

@@ -79,7 +79,7 @@ def test_exact_areas_equal_mllib_without_bins(spark):
             s = round(rng.gauss(0.3 * lab, 1.0), 3)  # rounding makes ties
             rows.append((m, lab, s, 1.0 if s > 0 else 0.0))
     df = predictions(spark, rows)
-    ours = {r["model"]: r for r in metrics.auc_table(df, buckets=16).collect()}
+    ours = {r["model"]: r for r in metrics.auc_table(df, rows_per_bucket=40).collect()}
     for m in ("A", "B"):
         data = [(Vectors.dense([-s, s]), float(lab)) for mm, lab, s, _ in rows if mm == m]
         mdf = spark.createDataFrame(data, ["rawPrediction", "label"])
@@ -110,7 +110,7 @@ def test_binned_is_exact_with_few_scores(spark):
 
 
 def test_curves_are_monotone_and_end_at_one(spark):
-    points = metrics.score_points(metrics.scored_rows(fixed(spark)), buckets=4)
+    points = metrics.score_points(metrics.scored_rows(fixed(spark)), rows_per_bucket=2, min_buckets=2)
     roc = sorted(metrics.roc_curve(points).collect(), key=lambda r: -r["threshold"])
     assert [r["tpr"] for r in roc] == sorted(r["tpr"] for r in roc)
     assert [r["fpr"] for r in roc] == sorted(r["fpr"] for r in roc)
