@@ -48,7 +48,7 @@ def run(
     if new_rows is not None:
         shifted = new_rows.withColumn("run_id", (F.col("run_id") + F.lit(last_run)).cast("int"))
         combined = combined.unionByName(shifted.select(*HISTORY_COLUMNS))
-    combined.write.mode("overwrite").partitionBy("run_id").parquet(combined_path)
+    combined.write.mode("errorifexists").partitionBy("run_id").parquet(combined_path)
 
     training.train_all(spark, spark.read.parquet(combined_path), models_dir, preset)
     return metrics.evaluate_models(training.read_predictions(spark, models_dir))

@@ -1,6 +1,6 @@
 """Training, saving and scoring of the three classifiers.
 
-Output layout under ``out_dir``::
+Output layout under ``out_dir`` (a new folder: nothing in it is overwritten)::
 
     models/<slug>/            saved PipelineModel (feature preparation included)
     predictions/slug=<slug>/  held-out scores of that model
@@ -60,10 +60,10 @@ def fit_and_save(
 ) -> PipelineModel:
     """Fit one pipeline, save it, and write its held-out scores."""
     model = pipeline.fit(train)
-    model.write().overwrite().save(model_path(out_dir, name))
+    model.write().save(model_path(out_dir, name))
     slug = model_path(out_dir, name).rsplit("/", 1)[1]
     scored = models.score(model, test, name, [KEY, "label", *ROW_IDENTITY])
-    scored.write.mode("overwrite").parquet(f"{out_dir}/predictions/slug={slug}")
+    scored.write.mode("errorifexists").parquet(f"{out_dir}/predictions/slug={slug}")
     return model
 
 
@@ -79,7 +79,7 @@ def train_all(
     try:
         train = rows.where(F.col("side") == "train")
         test = rows.where(F.col("side") == "test")
-        rows.groupBy("side").agg(F.count("*").alias("row_count")).write.mode("overwrite").parquet(
+        rows.groupBy("side").agg(F.count("*").alias("row_count")).write.mode("errorifexists").parquet(
             f"{out_dir}/split_counts"
         )
         for name, pipeline in (specs or pipelines(preset)).items():
