@@ -5,7 +5,8 @@
    the previous delivery's committed state);
 3. append the ingested rows to the earlier history, after its last run;
 4. train the three models on the combined history and store their scores;
-5. evaluate the stored scores and rank the models.
+5. evaluate the stored scores, rank the models and store the per-model
+   table and the best/worst-model report.
 
 Each step reads the previous step's output from storage, and an exception in
 any step stops the job.
@@ -16,8 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attendflow.operators import metrics
-from attendflow.plans import ingest, training
+from attendflow.plans import evaluation, ingest, training
 from attendflow.schema import HISTORY_COLUMNS, Preset, APPOINTMENTS
 from attendflow.sources import landing
 
@@ -51,4 +51,5 @@ def run(
     combined.write.mode("errorifexists").partitionBy("run_id").parquet(combined_path)
 
     training.train_all(spark, spark.read.parquet(combined_path), models_dir, preset)
-    return metrics.evaluate_models(training.read_predictions(spark, models_dir))
+    held_out = training.read_predictions(spark, models_dir)
+    return evaluation.evaluate_and_report(spark, held_out, f"{work_dir}/evaluation")
