@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attendflow.llm.text import STEP, mixed
+from attendflow.llm.text import row_hashes
 
 ORDER = 4
 UNKNOWN = "und"
@@ -41,16 +41,9 @@ def characters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes[last[:, None] + np.arange(1 - ORDER, 1)], starts
 
 
-def gram_hashes(grams: np.ndarray) -> np.ndarray:
-    total = np.zeros(len(grams), np.uint64)
-    for column in grams.T:
-        total = total * STEP + column + np.uint64(1)
-    return mixed(total)
-
-
 def distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams and how often each occurs."""
-    _, first, counts = np.unique(gram_hashes(grams), return_index=True, return_counts=True)
+    _, first, counts = np.unique(row_hashes(grams), return_index=True, return_counts=True)
     return grams[first], counts
 
 
@@ -58,10 +51,10 @@ def _smoothed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Discounted probabilities by n-gram and back-off weights by context."""
     once, twice = (counts == 1).sum(), (counts == 2).sum()
     discount = once / (once + 2 * twice) if once else 0.5
-    contexts, which = np.unique(gram_hashes(grams[:, :-1]), return_inverse=True)
+    contexts, which = np.unique(row_hashes(grams[:, :-1]), return_inverse=True)
     totals = np.bincount(which, counts)
     return (
-        gram_hashes(grams),
+        row_hashes(grams),
         (counts - discount) / totals[which],
         contexts,
         discount * np.bincount(which) / totals,
@@ -91,14 +84,14 @@ class LanguageModels:
         """Probability of each n-gram's last character in each language, interpolated over all orders."""
         chance = np.full((len(grams), len(self.languages)), self.floor)
         for order, (keys, values, contexts, weights) in enumerate(self.levels, 1):
-            own = _found(contexts, weights, gram_hashes(grams[:, ORDER - order : -1]), 1.0)
-            chance = _found(keys, values, gram_hashes(grams[:, ORDER - order :]), 0.0) + own * chance
+            own = _found(contexts, weights, row_hashes(grams[:, ORDER - order : -1]), 1.0)
+            chance = _found(keys, values, row_hashes(grams[:, ORDER - order :]), 0.0) + own * chance
         return chance
 
     def bits(self, words: list[str]) -> np.ndarray:
         """Bits that each language spends on each word, and in the last column its length."""
         grams, starts = characters(words)
-        chance = _found(*self.known, gram_hashes(grams), 0.0)
+        chance = _found(*self.known, row_hashes(grams), 0.0)
         new = chance[:, 0] == 0
         chance[new] = self.chances(grams[new])
         spent = np.column_stack([-np.log2(chance), np.ones(len(grams))])
@@ -126,7 +119,7 @@ def build(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModels:
         }
     models = LanguageModels(languages, levels[::-1], 1 / (seen + 1), (), {})
     grams, _ = distinct(np.concatenate([grams for grams, _ in counts.values()]))
-    return replace(models, known=(gram_hashes(grams), models.chances(grams)))
+    return replace(models, known=(row_hashes(grams), models.chances(grams)))
 
 
 def count_grams(texts: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from attendflow.llm import language, mixing, packing, quality, repetition, token_counts
+from attendflow.llm import language, mixing, near_duplicates, packing, quality, repetition, token_counts
 from attendflow.llm.text import stored, word_count
 from attendflow.llm.vocabulary import SharedTokenizer, read_tokenizer
 from attendflow.sources.tables import new_work_dir, read_table
@@ -40,6 +40,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates_by_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near duplicates of every document, with its numbers of links and copies."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics and verdict of the quality rules for every document."""
     return repetition.apply_rules(read_table(spark, folder, "documents"))

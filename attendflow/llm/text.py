@@ -59,6 +59,14 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mixed(total)
 
 
+def row_hashes(rows: np.ndarray) -> np.ndarray:
+    """One hash for every row of a matrix of integers."""
+    total = np.zeros(len(rows), np.uint64)
+    for column in rows.T:
+        total = total * STEP + column + np.uint64(1)
+    return mixed(total)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every bit depends on all of them."""
     values = (values ^ (values >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
