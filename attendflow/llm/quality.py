@@ -5,7 +5,7 @@ class, the labelled vectors give a mean and a covariance, which is shrunk
 towards the pooled covariance and its diagonal. A document's score compares
 the two Gaussian log densities; their Mahalanobis distances use the Cholesky
 factors computed once with the model. Sums over the labelled rows are made in
-Spark, and only one small matrix per class reaches the driver.
+Spark, and one small matrix per class reaches the driver.
 """
 
 from __future__ import annotations
@@ -66,14 +66,9 @@ def statistics(text: bytes) -> list[float]:
     ]
 
 
-def with_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``stats``, the vector of each row's whole text (NULL: empty)."""
-
-    @F.arrow_udf("array<double>")
-    def stats(texts: pa.Array) -> pa.Array:
-        return pa.array([statistics(text) for text in utf8_texts(texts)], pa.list_(pa.float64()))
-
-    return docs.select("doc_id", stats("text").alias("stats"))
+def all_statistics(texts: pa.Array) -> np.ndarray:
+    """One row of statistics for every text; NULL counts as empty."""
+    return np.array([statistics(text) for text in utf8_texts(texts)]).reshape(-1, STATISTICS)
 
 
 @dataclass(frozen=True)
@@ -145,12 +140,28 @@ def fit(labelled: DataFrame, shrinkage: float = 0.3, ridge: float = 1e-3, scale:
     return QualityModel(means, np.array(factors), np.array(half_logs), float(np.log(counts[1] / counts[0])), scale)
 
 
-def with_scores(stats: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score`` to rows with ``stats``."""
+def train(docs: DataFrame, labels: DataFrame, most_documents: int = 20_000) -> QualityModel:
+    """Fit the model on the documents of ``docs`` that ``labels`` (``doc_id``, ``label``) names.
+
+    About ``most_documents`` of them are used, chosen by a hash of their ids;
+    if there are fewer labels, all are. NULL ids match nothing.
+    """
+
+    @F.arrow_udf("array<double>")
+    def stats(texts: pa.Array) -> pa.Array:
+        return pa.array(list(all_statistics(texts)), pa.list_(pa.float64()))
+
+    share = min(1.0, most_documents / max(1, labels.count()))
+    draw = F.pmod(F.xxhash64(F.lit("quality"), "doc_id"), F.lit(1_000_000)) / 1_000_000
+    chosen = docs.where(draw < share).select("doc_id", stats("text").alias("stats"))
+    return fit(chosen.join(labels, "doc_id").select("stats", F.col("label").cast("bigint").alias("label")))
+
+
+def with_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """Each row of ``docs`` as ``doc`` with its ``score``; empty and NULL texts get one too."""
 
     @F.arrow_udf("double")
-    def score(vectors: pa.Array) -> pa.Array:
-        rows = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, STATISTICS)
-        return pa.array(model.score(rows))
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(all_statistics(texts)))
 
-    return stats.withColumn("score", score("stats"))
+    return docs.select(F.struct("*").alias("doc"), score("text").alias("score"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from attendflow.llm import language, mixing, near_duplicates, packing, quality, repetition, token_counts
+from attendflow.llm import language, mixing, near_duplicates, packing, passages, quality, repetition, token_counts
 from attendflow.llm.text import stored, word_count
 from attendflow.llm.vocabulary import SharedTokenizer, read_tokenizer
 from attendflow.sources.tables import new_work_dir, read_table
@@ -45,6 +45,12 @@ def near_duplicates_by_document(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
 
 
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its text after removal of passages that an earlier document holds."""
+    found = passages.without_repeated_passages(read_table(spark, folder, "documents"))
+    return found.select("doc.doc_id", "text", "doc.lang", "doc.source", "doc.n_chars", "removed")
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics and verdict of the quality rules for every document."""
     return repetition.apply_rules(read_table(spark, folder, "documents"))
@@ -55,19 +61,18 @@ def fold(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(0))
 
 
-def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality score of every document; one fold of four is held out from training."""
-    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    return quality_of(docs, labels).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with the scores of a model that never saw the labels of one fold of four."""
+    known = labels.where((fold(4) != 2) & F.col("quality").isin(0, 1))
+    model = quality.train(docs, known.select("doc_id", F.col("quality").alias("label")))
+    return quality.with_scores(docs, model)
 
 
-def quality_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``held_out`` and ``score`` of ``docs``, learned from ``labels``."""
-    stats = stored(quality.with_statistics(docs), "statistics")
-    learned = labels.where((fold(4) != 2) & F.col("quality").isin(0, 1))
-    labelled = stats.join(learned.select("doc_id", F.col("quality").cast("long").alias("label")), "doc_id")
-    scores = quality.with_scores(stats, quality.fit(labelled.select("stats", "label")))
-    return scores.select("doc_id", (fold(4) == 2).alias("held_out"), "score")
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; one fold of four is held out from training."""
+    scores = with_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    scores = scores.select("doc.doc_id", "score")
+    return scores.select("doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
