@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 # Words remembered by one Python worker, about 200 bytes each, in two halves.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 
 # A character that is a token of its own between two words.
 MARK = "\x01"
