@@ -22,7 +22,7 @@ from attendflow.plans import current, ingest, training
 from attendflow.plans import end_to_end as pipeline_run
 from attendflow.schema import APPOINTMENTS, KEY, POSITION
 from attendflow.sources import landing
-from attendflow.sources.tables import new_work_dir, read_table
+from attendflow.sources.tables import new_work_dir, read_table, table_version
 from attendflow.streaming import ingest_stream as stream
 
 
@@ -267,9 +267,8 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scale_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Scaling factors fitted on the training side of the split."""
-    rows = features.with_split_side(features.usable_rows(appointment_history(spark, folder)))
-    return features.scale_factors(rows.where(F.col("side") == "train"))
+    """Scaling factors fitted on all usable history rows."""
+    return features.scale_factors(features.usable_rows(appointment_history(spark, folder)))
 
 
 # ----------------------------------------------------------------- metrics
@@ -355,12 +354,13 @@ def evaluate_models(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------- landing and ingest jobs
 
-_STORES: dict[tuple[str, str, str], str] = {}
+_STORES: dict[tuple, str] = {}
 
 
 def _memo_dir(spark: SparkSession, folder: str, kind: str, build) -> str:
-    """Build a store once per session and data folder; later calls reuse it."""
-    key = (spark.sparkContext.applicationId, folder, kind)
+    """Build a store once per session and state of the input files; later calls reuse it."""
+    inputs = table_version(spark, folder, "appointments", "deliveries", "appointment_history")
+    key = (spark.sparkContext.applicationId, folder, kind, inputs)
     if key not in _STORES:
         root = new_work_dir(spark, kind)
         build(root)

@@ -23,8 +23,8 @@ DEFAULT_BLOCK_WIDTH = 1 << 16
 
 
 def _floor_div(value: Column, divisor: int) -> Column:
-    """Exact integer floor division: decimal arithmetic, no rounding through doubles."""
-    return F.floor(value.cast("decimal(38,0)") / F.lit(divisor)).cast("long")
+    """Exact integer floor division: without its remainder, the value divides evenly."""
+    return ((value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)).cast("long")
 
 
 def _running_offsets(counts: DataFrame, group: str, order: str, n: str, out: str) -> DataFrame:

@@ -44,10 +44,10 @@ def class_weights(rows: DataFrame, labels: Sequence[int] = (0, 1)) -> DataFrame:
     missing = F.raise_error(
         F.concat(F.lit("class_weights: no rows with label "), F.col("label").cast("string"))
     )
-    weight = F.when(F.col("row_count").isNull(), missing).otherwise(
-        F.col("_n") / (F.lit(len(labels)) * F.col("row_count"))
-    )
-    return joined.select(
+    # In a filter, so that no later column pruning drops the check.
+    present = F.when(F.col("row_count").isNull(), missing.cast("boolean")).otherwise(F.lit(True))
+    weight = F.col("_n") / (F.lit(len(labels)) * F.col("row_count"))
+    return joined.where(present).select(
         "label",
         F.col("row_count").cast("bigint").alias("row_count"),
         weight.cast("double").alias("class_weight"),

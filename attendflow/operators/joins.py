@@ -1,7 +1,5 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-``join_small`` broadcasts the right side only after counting it.
-
 ``salted_join`` joins a large left side to a right side that has at most one
 row per key, when a few keys of the left side may be very hot (a line copied
 millions of times, or the NULL key). Keys with more than ``hot_rows`` left
@@ -19,32 +17,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count broadcast by ``join_small``; beyond it both sides shuffle.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 # A key with more left rows than this is split over several tasks.
 HOT_KEY_ROWS = 1_000_000
 SALT_BUCKETS = 64
 
 
-def join_small(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join ``right`` to ``left``, broadcasting ``right`` if it has few rows.
-
-    Counting ``right`` is one extra job over an already reduced table. A
-    broadcast join leaves ``left`` where it is (no shuffle, so no hot-key
-    task); above ``max_rows`` the shuffle join is salted on hot keys.
-    """
-    if right.count() <= max_rows:
-        return left.join(F.broadcast(right), list(on), how)
-    return salted_join(left, right, on, how, spread_by=left.columns)
-
-
 def _key_columns(df: DataFrame, keys: Sequence[str], null_safe: bool) -> list[Column]:
     cols = []
     for i, k in enumerate(keys):

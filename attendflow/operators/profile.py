@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 
 from attendflow.functions.dates import stamp_ok, wait_days_raw
 from attendflow.operators.clean import age_ok, clean_lines
-from attendflow.operators.joins import join_small
 from attendflow.schema import APPOINTMENTS, FEATURES, KEY, Preset
 
 
@@ -54,26 +53,17 @@ def normalised_name(c: str) -> Column:
     return F.when(F.length(trimmed) > 0, trimmed)
 
 
-def name_mapping(names: DataFrame, column: str) -> DataFrame:
-    """Distinct raw names with their normalised (trimmed, upper, NFC) form."""
-    distinct = names.select(column).where(F.col(column).isNotNull()).distinct()
-    return distinct.select(column, _nfc(normalised_name(column)).alias("_norm"))
-
-
 def neighbourhood_summary(lines: DataFrame, preset: Preset = APPOINTMENTS) -> DataFrame:
     """Appointments, patients and miss rate per normalised neighbourhood.
 
     Rows are the cleaned lines (one per delivery and key) of the given lines,
-    normally those of a single delivery. Unicode normalisation runs in Python
-    on the distinct raw names only; the name map is joined back after a size
-    check (broadcast when small, shuffled otherwise).
+    normally those of a single delivery. Rows are first counted per raw name
+    and patient; Unicode normalisation runs in Python on those counts only.
     """
     kept = clean_lines(lines, ("delivery_id",), preset, carry=("neighbourhood", "patient_id"))
-    mapping = name_mapping(kept, "neighbourhood")
-    named = join_small(kept, mapping, ["neighbourhood"], "left")
-    per_patient = named.groupBy("_norm", "patient_id").agg(
-        F.count("*").alias("_n"), F.sum("label").alias("_missed")
-    )
+    counted = kept.groupBy("neighbourhood", "patient_id").agg(F.count("*").alias("_n"), F.sum("label").alias("_missed"))
+    named = counted.withColumn("_norm", _nfc(normalised_name("neighbourhood")))
+    per_patient = named.groupBy("_norm", "patient_id").agg(F.sum("_n").alias("_n"), F.sum("_missed").alias("_missed"))
     return per_patient.groupBy(F.col("_norm").alias("neighbourhood")).agg(
         F.sum("_n").alias("appointments"),
         F.count("patient_id").alias("patients"),

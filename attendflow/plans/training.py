@@ -24,21 +24,22 @@ from attendflow.schema import APPOINTMENTS, KEY, MODEL_NAMES, Preset
 
 SLUGS = {"Logistic Regression": "logistic_regression", "Random Forest": "random_forest", "GBT": "gbt"}
 ROW_IDENTITY = ["row_hash", "run_id", "batch_no"]
+ROWS_PER_PARTITION = 250_000
 PREDICTION_COLUMNS = ["model", KEY, "label", "prediction", "probability", "raw_prediction"]
 
 
 def training_rows(history: DataFrame, preset: Preset = APPOINTMENTS) -> DataFrame:
     """Usable history rows with ``class_weight`` and ``side``.
 
-    The rows are spread over at least the session's default parallelism:
-    MLlib's iterations run one task per partition, and a small history file
-    would otherwise train on a single core.
+    Tree sampling follows the partitions, so rows are dealt out by identity
+    and sorted, and their number alone sets the number of partitions. The same
+    history then gives the same models on any cluster.
     """
     weights = features.class_weights(history).select("label", models.WEIGHT)
     usable = features.usable_rows(history, preset.features)
     weighted = usable.join(F.broadcast(weights), "label", "inner")
-    parallelism = history.sparkSession.sparkContext.defaultParallelism
-    spread = weighted.repartition(max(parallelism, history.rdd.getNumPartitions()))
+    partitions = max(16, history.count() // ROWS_PER_PARTITION)
+    spread = weighted.repartition(partitions, *ROW_IDENTITY).sortWithinPartitions(*ROW_IDENTITY, KEY)
     return features.with_split_side(spread, preset.split_fraction, preset.split_seed)
 
 

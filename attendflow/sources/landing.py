@@ -6,7 +6,8 @@ columns. The batch number is recorded in the folder name, so batch order is
 numeric (batch 1000 follows batch 999), and each delivery has its own folder.
 
 Text is written byte for byte: leading and trailing spaces are kept, empty
-text is written as ``""`` and NULL as the marker ``\\N``.
+text is written as ``""`` and NULL as the marker ``\\N``. A text that looks
+like the marker gets one more backslash, which reading takes off again.
 """
 
 from __future__ import annotations
@@ -37,6 +38,23 @@ LANDED_FOLDER_SCHEMA = T.StructType(
 )
 
 
+TEXT_COLUMNS = [field.name for field in LANDED_SCHEMA.fields if isinstance(field.dataType, T.StringType)]
+
+
+def marked(lines: DataFrame) -> DataFrame:
+    """Put a backslash before texts that consist of backslashes and an N."""
+    return lines.withColumns(
+        {c: F.when(F.col(c).rlike(r"^\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in TEXT_COLUMNS}
+    )
+
+
+def unmarked(lines: DataFrame) -> DataFrame:
+    """Undo ``marked``."""
+    return lines.withColumns(
+        {c: F.when(F.col(c).rlike(r"^\\{2,}N\z"), F.expr(f"substring({c}, 2)")).otherwise(F.col(c)) for c in TEXT_COLUMNS}
+    )
+
+
 def land_batches(lines: DataFrame, root: str, size: int = 10_000) -> None:
     """Write every line once into its delivery's numbered batch file.
 
@@ -46,7 +64,7 @@ def land_batches(lines: DataFrame, root: str, size: int = 10_000) -> None:
     """
     batched = with_batch_numbers(lines, size)
     (
-        batched.select(POSITION, *RAW_COLUMNS, "delivery_id", "batch_no")
+        marked(batched).select(POSITION, *RAW_COLUMNS, "delivery_id", "batch_no")
         .repartition("delivery_id", "batch_no")
         .sortWithinPartitions("delivery_id", "batch_no", POSITION)
         .write.mode("errorifexists")
@@ -94,7 +112,7 @@ def read_landed(spark: SparkSession, root: str, delivery_id: int | None = None)
     reads as an empty table.
     """
     scanned = _scan(spark, root, delivery_id)
-    return scanned if scanned is not None else spark.createDataFrame([], LANDED_FOLDER_SCHEMA)
+    return unmarked(scanned) if scanned is not None else spark.createDataFrame([], LANDED_FOLDER_SCHEMA)
 
 
 def csv_scan(spark: SparkSession, root: str) -> DataFrame:

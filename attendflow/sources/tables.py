@@ -70,6 +70,30 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a marker file."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    file = p.getFileSystem(conf).open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8")
+    finally:
+        file.close()
+
+
+def table_version(spark: SparkSession, folder: str, *names: str) -> tuple:
+    """Path, size and time of change of the files of ``<folder>/<name>.parquet``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    files = []
+    for name in names:
+        p = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        for file in p.getFileSystem(conf).listStatus(p):
+            files.append((str(file.getPath()), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(files))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside a folder (empty if it does not exist)."""
     jvm = spark.sparkContext._jvm

@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from attendflow.functions.dates import parse_stamp, stamp_ok
 from attendflow.plans import ingest
-from attendflow.schema import RAW_COLUMNS
+from attendflow.schema import KEY, RAW_COLUMNS
 from attendflow.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -49,7 +50,7 @@ def test_first_run_unchanged_rerun_and_changed_rerun(spark, scratch_dir):
     assert first.wrote
     day1_contents = contents(day1)
     assert total_changed(spark, root, 1) == len(day1_contents)
-    state = spark.read.parquet(f"{root}/state/run_id=1")
+    state = ingest.committed_state(spark, root)
     assert state.count() == len(set(day1_contents))
     assert state.agg(F.sum("line_count")).collect()[0][0] == len(day1_contents)
 
@@ -57,7 +58,7 @@ def test_first_run_unchanged_rerun_and_changed_rerun(spark, scratch_dir):
     again = ingest.ingest_delivery(spark, day1, root, 2)
     assert not again.wrote
     assert history_rows(spark, root) == before
-    assert ingest.committed_runs(spark, root) == [1]
+    assert ingest.committed_runs(spark, root) == [1, 2]
 
     third = ingest.ingest_delivery(spark, day2, root, 3)
     assert third.wrote
@@ -78,7 +79,7 @@ def test_retry_after_crash_before_commit_matches_clean_run(spark, scratch_dir):
     crash_root = os.path.join(scratch_dir, "crash")
     ingest.ingest_delivery(spark, day1, crash_root, 1)
     classified = ingest.prepare_run(spark, day2, crash_root, 2)
-    assert ingest.write_run(classified, crash_root, 2)
+    assert ingest.write_run(classified, crash_root, 2)[1]
     # No commit: the run "crashed" after writing its rows and its state.
     assert ingest.committed_runs(spark, crash_root) == [1]
     ingest.ingest_delivery(spark, day2, crash_root, 2)
@@ -105,3 +106,46 @@ def test_audit_law_per_batch(spark, scratch_dir):
     for r in ingest.read_audit(spark, root).collect():
         assert r["changed_lines"] == r["rejected_lines"] + r["duplicate_lines"] + r["written_rows"]
         assert r["changed_lines"] <= r["raw_lines"]
+
+
+def test_lines_that_disappear_and_return_are_ingested_again(spark, scratch_dir):
+    base = read_table(spark, os.path.join(data_root(), "sf0.001"), "appointments").where("delivery_id = 1")
+    valid = base.where("age between 0 and 115 and appointment_id is not null").dropDuplicates([KEY]).limit(200)
+    a, b = (row.line_no for row in valid.where(stamp_ok("scheduled_day") & stamp_ok("appointment_day")).take(2))
+    both, one = base.where(F.col("line_no").isin(a, b)), base.where(F.col("line_no") == a)
+    days = [df.withColumn("delivery_id", F.lit(i)) for i, df in enumerate((both, one, both), 1)]
+    log = spark.createDataFrame([(i, i) for i in (1, 2, 3)], "delivery_id int, received_at int")
+    root = os.path.join(scratch_dir, "store")
+    ingest.replay(spark, days[0].union(days[1]).union(days[2]), log, root)
+    runs = [row.run_id for row in ingest.read_history(spark, root).collect()]
+    assert sorted(runs) == [1, 1, 3]
+    summary = {row.delivery_id: row.written_rows for row in ingest.run_summary(spark, root).collect()}
+    assert summary == {1: 2, 2: 0, 3: 1}
+
+
+def test_retry_with_a_shorter_file_leaves_nothing_of_the_failed_attempt(spark, scratch_dir):
+    day1, _ = day_lines(spark)
+    root = os.path.join(scratch_dir, "store")
+    ingest.write_run(ingest.prepare_run(spark, day1, root, 1), root, 1)
+    short = day1.where("line_no < 50")
+    ingest.ingest_delivery(spark, short, root, 1)
+    clean = os.path.join(scratch_dir, "clean")
+    ingest.ingest_delivery(spark, short, clean, 1)
+    assert history_rows(spark, root) == history_rows(spark, clean)
+
+
+def test_first_run_that_rejects_every_line_leaves_an_empty_history(spark, scratch_dir):
+    day1, _ = day_lines(spark)
+    root = os.path.join(scratch_dir, "store")
+    ingest.ingest_delivery(spark, day1.withColumn("age", F.lit(-1)), root, 1)
+    assert ingest.read_history(spark, root).count() == 0
+
+
+def test_exact_values(spark):
+    from attendflow.operators.batching import _floor_div
+
+    row = spark.range(1).select(
+        _floor_div(F.lit(1_999_999).cast("long"), 2_000_000).alias("batch"),
+        parse_stamp(F.lit("2026-01-05T10:00:00Z\n")).alias("stamp"),
+    ).first()
+    assert (row.batch, row.stamp) == (0, None)
