@@ -41,10 +41,9 @@ def token_pieces(
 
     @F.arrow_udf("array<struct<piece:int,start:bigint,length:bigint,ids:binary>>")
     def cut(texts: pa.Array) -> pa.Array:
-        encode = token_ids(tokenizer)
         counts, numbers, pieces = [], [], []
-        for text in utf8_texts(texts):
-            ids = encode(text) + end
+        for ids in token_ids(tokenizer).of(utf8_texts(texts)):
+            ids += end
             found = [ids[i : i + width] for i in range(0, len(ids), width)]
             counts.append(len(found))
             numbers.extend(range(len(found)))
@@ -64,27 +63,33 @@ def token_pieces(
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset of each piece, placed in the given order."""
-    counts = np.zeros(capacity + 1, np.int64)  # open sequences per residual gap
+    # Moving a sequence from gap g to g - size changes the sum of squares by
+    # leave[g] + reach[g - size]; a full sequence leaves the sum.
+    empty = 1 << 40
+    counts = [0] * (capacity + 1)  # open sequences per residual gap
+    leave, reach = np.full(capacity + 1, empty), np.ones(capacity + 1, np.int64)
+    reach[0] = 0
     waiting: list[list[int]] = [[] for _ in range(capacity + 1)]
     places, offsets, used = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), 0
+
+    def count(gap: int, change: int) -> None:
+        counts[gap] += change
+        leave[gap] = 1 - 2 * counts[gap] if counts[gap] else empty
+        reach[gap] = 1 + 2 * counts[gap]
+
     for i, size in enumerate(lengths.tolist()):
-        fitting, after = counts[size:], counts[: capacity + 1 - size]
-        # Moving one sequence from gap g to g - size changes the sum of squares by this much.
-        change = 2 * (after - fitting) + 2
-        change[0] = 1 - 2 * fitting[0]  # a full sequence leaves the sum
-        change[fitting == 0] = np.iinfo(np.int64).max
+        change = leave[size:] + reach[: capacity + 1 - size]
         best = int(change.argmin())
-        opened = 2 * int(counts[capacity - size]) + 1 if size < capacity else 0
-        if change[best] > opened:
+        if change[best] > reach[capacity - size]:
             places[i], gap, used = used, capacity, used + 1
         else:
             gap = size + best
             places[i] = waiting[gap].pop()
-            counts[gap] -= 1
+            count(gap, -1)
         offsets[i] = capacity - gap
         if gap > size:
             waiting[gap - size].append(int(places[i]))
-            counts[gap - size] += 1
+            count(gap - size, 1)
     return places, offsets
 
 

@@ -40,8 +40,7 @@ def count_tokens(docs: DataFrame, tokenizer: SharedTokenizer, cache: str) -> Dat
 
     @F.arrow_udf("bigint")
     def n_tokens(texts: pa.Array) -> pa.Array:
-        encode = token_ids(tokenizer)
-        return pa.array([len(encode(text)) // 4 for text in utf8_texts(texts)], pa.int64())
+        return pa.array([len(ids) // 4 for ids in token_ids(tokenizer).of(utf8_texts(texts))], pa.int64())
 
     def known() -> DataFrame:
         stored = spark.read.schema(CACHE_SCHEMA).parquet(cache)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from importlib.metadata import version
 
@@ -25,6 +26,9 @@ from pyspark.sql import SparkSession
 # Words remembered by one Python worker, about 200 bytes each, in two halves.
 REMEMBERED_WORDS = 600_000
 
+# Texts whose new words are encoded together.
+TEXTS_AT_ONCE = 32
+
 # A character that is a token of its own between two words.
 MARK = "\x01"
 
@@ -79,39 +83,38 @@ class TokenIds:
         self._words: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
 
-    def __call__(self, text: bytes) -> bytes:
-        """The ids of one UTF-8 text."""
+    def of(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each UTF-8 text."""
         if not self._by_word:
-            return np.array(self._encode(text.decode()), "<u4").tobytes()
-        words = text.split()
-        try:
-            return b"".join(map(self._words.__getitem__, words))
-        except KeyError:
-            self._learn(set(words))
-            return b"".join(map(self._words.__getitem__, words))
+            for text in texts:
+                yield np.array(self._encode(text.decode()), "<u4").tobytes()
+            return
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [text.split() for text in texts[first : first + TEXTS_AT_ONCE]]
+            self._learn(set().union(*split))
+            for words in split:
+                yield b"".join(map(self._words.__getitem__, words))
 
     def _learn(self, words: set[bytes]) -> None:
         if len(self._words) > REMEMBERED_WORDS // 2:
             self._older, self._words = self._words, {}  # what was not used lately goes
         new = []
-        for word in words:
-            if word in self._words:
-                continue
+        for word in words.difference(self._words):
             ids = self._older.get(word)
             if ids is None:
                 new.append(word)
             else:
                 self._words[word] = ids
-        marked = [word for word in new if MARK.encode() not in word and self._mark is not None]
-        if marked:
+        mark = MARK.encode()
+        if new and self._mark is not None and mark not in b" ".join(new):
             # One call for many words: the library's cost per call is high.
-            ids = np.array(self._encode(f" {MARK} ".join(word.decode() for word in marked)), "<u4")
+            ids = np.array(self._encode((b" %b " % mark).join(new).decode()), "<u4")
             data, start = ids.tobytes(), 0
-            for word, end in zip(marked, [*(4 * np.flatnonzero(ids == self._mark)).tolist(), len(data)]):
+            for word, end in zip(new, [*(4 * np.flatnonzero(ids == self._mark)).tolist(), len(data)]):
                 self._words[word] = data[start:end]
                 start = end + 4
-        for word in new:
-            if word not in self._words:
+        else:
+            for word in new:
                 self._words[word] = np.array(self._encode(word.decode()), "<u4").tobytes()
 
 

@@ -36,7 +36,7 @@ with open(FILE, "rb") as file:
 @settings(max_examples=300, deadline=None)
 @given(st.text() | st.lists(st.sampled_from(["<|endoftext|>", "don't", " ", " ", "́", "\x01", "\x1c", "É", "İ", "ab"])).map("".join))
 def test_word_by_word_equals_whole_texts(text):
-    assert np.frombuffer(BY_WORD(text.encode("utf-8", "ignore")), "<u4").tolist() == ids_of(text.encode("utf-8", "ignore").decode())
+    assert np.frombuffer(next(BY_WORD.of([text.encode("utf-8", "ignore")])), "<u4").tolist() == ids_of(text.encode("utf-8", "ignore").decode())
 
 
 def test_counts_and_cache(spark, odd_docs, no_docs, tokenizer, scratch_dir):
