@@ -21,7 +21,8 @@ from attendflow.llm.text import STEP, WordHashes, lists, mixed, stored, utf8_tex
 
 LEAST_WORDS = 20
 
-# A unit starts where the hash of two words is the lowest within this many places.
+# A unit starts where no hash of two words within this many places is lower. Ties
+# start units too, so that a run of one repeated word is cut alike at any length.
 REACH = 3
 
 SPACE = np.zeros(256, bool)
@@ -37,7 +38,7 @@ def unit_starts(hashes: np.ndarray) -> np.ndarray:
     lowest = np.ones(len(middle), bool)
     for i in range(2 * REACH + 1):
         if i != REACH:
-            lowest &= middle < values[i : i + len(middle)]
+            lowest &= middle <= values[i : i + len(middle)]
     return np.r_[0, np.flatnonzero(lowest) + REACH]
 
 

@@ -96,6 +96,16 @@ def test_shared_passages_are_cut_from_later_documents_only(spark):
         assert "".join(kept) + texts[i][end:] == rows[i].text
 
 
+def test_long_runs_of_one_word_are_repeats_too(spark):
+    r = random.Random(8)
+    run = "na " * 60
+    texts = [f"{sentence(r, 40)} {run}{sentence(r, 40)}", f"{sentence(r, 30)} {run * 2}{sentence(r, 30)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = {row["doc"].doc_id: row.text for row in passages.without_repeated_passages(docs).collect()}
+    assert rows[0] == texts[0]
+    assert rows[1].split().count("na") < 20 and len(rows[1].split()) >= 60
+
+
 def test_passages_on_odd_rows(odd_docs, no_docs):
     cleaned = passages.clean_passages(odd_docs)
     assert cleaned.columns == odd_docs.columns and cleaned.count() == odd_docs.count()
