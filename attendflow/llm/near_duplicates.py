@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attendflow.llm.components import components
-from attendflow.llm.text import WordHashes, row_hashes, stored, utf8_texts, window_hashes
+from attendflow.llm.text import WordHashes, bound_batches, row_hashes, stored, utf8_texts, window_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -210,6 +210,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def text_classes(docs: DataFrame) -> DataFrame:
     """Per distinct text of ``docs``: ``node``, ``doc_id``, ``copies``, ``n_links`` and ``class_id``."""
+    bound_batches(docs.sparkSession)
     docs = keyed(docs)
     texts = stored(distinct_texts(docs), "texts")
     rows = texts.select("node", "doc_id", "size")

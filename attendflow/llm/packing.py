@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from attendflow.llm.text import lists, utf8_texts
+from attendflow.llm.text import bound_batches, lists, utf8_texts
 from attendflow.llm.vocabulary import SharedTokenizer, token_ids
 
 CAPACITY = 4096
@@ -37,6 +37,7 @@ def token_pieces(
     integers). A NULL text counts as empty and gives one piece with the end
     token alone. Repeated rows give repeated pieces; other columns are left out.
     """
+    bound_batches(docs.sparkSession)
     width, end = 4 * capacity, np.array([end_id], "<u4").tobytes()
 
     @F.arrow_udf("array<struct<piece:int,start:bigint,length:bigint,ids:binary>>")

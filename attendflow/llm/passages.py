@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from attendflow.llm.text import STEP, WordHashes, lists, mixed, stored, utf8_texts, window_hashes
+from attendflow.llm.text import STEP, WordHashes, bound_batches, lists, mixed, stored, utf8_texts, window_hashes
 
 LEAST_WORDS = 20
 
@@ -124,6 +124,7 @@ def without_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -
             [pa.array(kept, pa.binary()).cast(pa.string()), pa.array(removed, span)], ["text", "removed"]
         )
 
+    bound_batches(docs.sparkSession)
     found = repeated_units(docs)
     rows = docs.select(F.struct("*").alias("doc"), _rank().alias("id")).join(found, "id", "left")
     return rows.select("doc", cut("doc.text", "repeated").alias("cut")).select("doc", "cut.*")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attendflow.llm.text import utf8_texts
+from attendflow.llm.text import bound_batches, utf8_texts
 
 UPPER, LOWER, DIGIT, SPACE, MARK, SYMBOL, OTHER = range(7)
 
@@ -151,6 +151,7 @@ def train(docs: DataFrame, labels: DataFrame, most_documents: int = 20_000) -> Q
     def stats(texts: pa.Array) -> pa.Array:
         return pa.array(list(all_statistics(texts)), pa.list_(pa.float64()))
 
+    bound_batches(docs.sparkSession)
     share = min(1.0, most_documents / max(1, labels.count()))
     draw = F.pmod(F.xxhash64(F.lit("quality"), "doc_id"), F.lit(1_000_000)) / 1_000_000
     chosen = docs.where(draw < share).select("doc_id", stats("text").alias("stats"))
@@ -164,4 +165,5 @@ def with_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.score(all_statistics(texts)))
 
+    bound_batches(docs.sparkSession)
     return docs.select(F.struct("*").alias("doc"), score("text").alias("score"))

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attendflow.sources.tables import new_work_dir
@@ -22,6 +22,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Words remembered by one hash table, about 200 bytes each.
 REMEMBERED_WORDS = 200_000
 
+# Size of the batches in which texts reach Python.
+BATCH_BYTES = 4 << 20
+
 # Odd multiplier that combines the hashes of neighbouring words.
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -31,6 +34,16 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of about 4 MB, unless the session sets its own bound.
+
+    A task holds several copies of a batch beside the executor's heap.
+    """
+    bound = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(bound, None) is None:
+        spark.conf.set(bound, BATCH_BYTES)
+
+
 def utf8_texts(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of every text, empty for NULL."""
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
