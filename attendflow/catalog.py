@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from attendflow.functions.dates import clamp_lower, parse_stamp, stamp_ok, visit_weekday, wait_days_raw
 from attendflow.functions.encode import exact_indicator
-from attendflow.operators import changes, clean, duplicates, features, history, metrics, profile
+from attendflow.operators import changes, clean, duplicates, features, history, metrics, profile, trends
 from attendflow.operators import models as model_ops
 from attendflow.operators.batching import with_batch_numbers
 from attendflow.plans import current, ingest, training
@@ -201,6 +201,24 @@ def fingerprint_collision_audit(spark: SparkSession, folder: str) -> DataFrame:
     return changes.fingerprint_collision_audit(appointments(spark, folder))
 
 
+# ------------------------------------------------------------------ trends
+
+
+def appointment_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each appointment, with the period it was valid."""
+    return trends.appointment_versions(appointments(spark, folder), deliveries(spark, folder))
+
+
+def patient_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The patient's visits and misses known when each appointment was booked."""
+    return trends.patient_history(appointments(spark, folder))
+
+
+def delivery_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Shares of feature values in each delivery against the one before it."""
+    return trends.delivery_drift(appointments(spark, folder))
+
+
 # ---------------------------------------------------------------- summaries
 
 
