@@ -1,11 +1,12 @@
-"""Remove passages that an earlier document already holds.
+"""Remove passages that an earlier document, or the same one further up, already holds.
 
 Lines and paragraphs of one text are often joined or wrapped differently in
 another. Texts are therefore cut into units of about seven words at places
 that depend on the surrounding words alone, so that a shared passage is cut
 alike wherever it stands. Unit digests are grouped over all documents, and the
-document with the lowest id keeps a unit. Where consecutive units of a later
-document hold at least ``LEAST_WORDS`` repeated words, that stretch is removed.
+document with the lowest id keeps a unit, at its first place there. Where
+consecutive units hold at least ``LEAST_WORDS`` words that stand earlier too, that
+stretch is removed. A run of one word is a single passage, not repeats of itself.
 A repeated passage of 50 words has at least 20 of them in whole units; shorter
 repeats, such as common headings, stay.
 """
@@ -59,11 +60,23 @@ def units(text: bytes, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
     return starts, unit_digests(words, starts)
 
 
+def repeated_within(starts: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    """Whether each unit of a text stands further up in it; a run of one word counts from its start."""
+    _, first, same = np.unique(digests, return_index=True, return_inverse=True)
+    places = np.arange(len(digests))
+    run = np.r_[False, (digests[1:] == digests[:-1]) & (np.diff(starts) == 1)][: len(digests)]
+    return np.maximum.accumulate(np.where(run, 0, places)) > first[same]
+
+
 def repeated_stretches(text: bytes, repeated: np.ndarray, hashes: WordHashes, least_words: int) -> list[tuple[int, int]]:
     """Byte offsets of the stretches to remove, up to the next word that stays."""
     starts, digests = units(text, hashes)
-    known = np.isin(digests, repeated)
+    if not len(starts):
+        return []
+    known = np.isin(digests, repeated) | repeated_within(starts, digests)
     edges = np.flatnonzero(np.diff(np.r_[False, known, False]))
+    if not len(edges):
+        return []
     blank = SPACE[np.frombuffer(text, np.uint8)]
     first = np.r_[np.flatnonzero(~blank & np.r_[True, blank[:-1]]), len(text)]
     starts = np.r_[starts, len(first) - 1]
@@ -100,8 +113,9 @@ def without_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -
 
     ``removed`` lists the start and end of each removed stretch in characters
     of the original text. A text that repeats earlier ones altogether becomes
-    empty; NULL stays NULL. Rows with the same ``doc_id`` count as one
-    document and do not remove each other's text; a NULL id comes last.
+    empty; NULL stays NULL. Of a passage that a text repeats itself, the first
+    occurrence stays. Rows with the same ``doc_id`` count as one document and do
+    not remove each other's text; a NULL id comes last.
     """
 
     @F.arrow_udf("struct<text:string,removed:array<struct<start:bigint,end:bigint>>>")
@@ -109,8 +123,9 @@ def without_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -
         hashes, kept, removed = WordHashes(), [], []
         for text, digests in zip(texts.cast(pa.binary()).to_pylist(), repeated):
             spans = []
-            if text and digests.is_valid:
-                spans = repeated_stretches(text, digests.values.to_numpy(), hashes, least_words)
+            if text:
+                earlier = digests.values.to_numpy() if digests.is_valid else np.zeros(0, np.int64)
+                spans = repeated_stretches(text, earlier, hashes, least_words)
             if spans:
                 # Bytes 128 to 191 continue a character.
                 characters = np.r_[0, np.cumsum((np.frombuffer(text, np.uint8) & 192) != 128)]

@@ -46,7 +46,7 @@ def near_duplicates_by_document(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its text after removal of passages that an earlier document holds."""
+    """Every document with its text after removal of passages that stand earlier, in it or in another document."""
     found = passages.without_repeated_passages(read_table(spark, folder, "documents"))
     return found.select("doc.doc_id", "text", "doc.lang", "doc.source", "doc.n_chars", "removed")
 

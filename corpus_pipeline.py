@@ -28,7 +28,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds; ``n_chars`` follows the new text."""
+    """Cut passages that stand earlier, in the same or another document; ``n_chars`` follows the new text."""
     return passages.clean_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -96,6 +96,18 @@ def test_shared_passages_are_cut_from_later_documents_only(spark):
         assert "".join(kept) + texts[i][end:] == rows[i].text
 
 
+def test_a_text_keeps_the_first_of_its_own_repeats(spark):
+    r = random.Random(5)
+    line, short = sentence(r, 45), sentence(r, 5)
+    texts = [f"{sentence(r, 30)}\n{line}\n{sentence(r, 30)}\n{line}\n{sentence(r, 30)}", f"{short}\n" * 40]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = {row["doc"].doc_id: row.text for row in passages.without_repeated_passages(docs).collect()}
+    middle = " ".join(line.split()[12:33])
+    assert rows[0].startswith(texts[0][: texts[0].index(line) + len(line)])
+    assert rows[0].count(middle) == 1 and len(rows[0].split()) >= 135
+    assert rows[1].startswith(short) and len(rows[1].split()) < 20
+
+
 def test_long_runs_of_one_word_are_repeats_too(spark):
     r = random.Random(8)
     run = "na " * 60
