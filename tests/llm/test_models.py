@@ -67,6 +67,24 @@ def test_block_tables_find_every_near_fingerprint(spark):
     assert {(tuple(x.fingerprint), tuple(x.near)) for x in found} == expected
 
 
+def test_edited_copies_have_near_fingerprints(spark):
+    r = random.Random(12)
+    texts = []
+    for _ in range(40):
+        words = sentence(r, 250).split()
+        edited = words.copy()
+        for place in r.sample(range(250), 5):
+            edited[place] = sentence(r, 1)
+        texts += [" ".join(words), " ".join(edited)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {tuple(x.fingerprint): x.doc_id for x in simhash.fingerprints(docs, "doc_id").collect()}
+    table = spark.createDataFrame([(list(x),) for x in found], "fingerprint array<bigint>")
+    rows = simhash.near_fingerprints(table, table, simhash.EDITED).collect()
+    pairs = [(found[tuple(x.fingerprint)], found[tuple(x.near)]) for x in rows]
+    assert len(pairs) == len(set(pairs)) and all(a // 2 == b // 2 for a, b in pairs)
+    assert sum(a < b for a, b in pairs) >= 38
+
+
 def test_licences_come_from_the_text_or_the_nearest_directory(spark):
     mit, apache = "Released under the\nMIT License.", "// Licensed under the Apache License, Version 2.0 (the License)"
     files = [
