@@ -101,6 +101,54 @@ def test_licences_come_from_the_text_or_the_nearest_directory(spark):
     assert licenses.scan_licenses(table.limit(0)).count() == 0
 
 
+def test_whole_licence_texts_are_told_apart(spark):
+    # Common licence texts with a copyright holder made up for the test.
+    holder = "Copyright (c) 2020 Example Holder\n\n"
+    disclaimer = (
+        'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
+        "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+        "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+        "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+        "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+        "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+        "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.\n"
+    )
+    clauses = (
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+        "following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this list "
+        "of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright "
+        "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with "
+        "the distribution.\n\n"
+    )
+    third = (
+        "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.\n\n"
+    )
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+        'documentation files (the "Software"), to deal\nin the Software without restriction, including without limitation the '
+        "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions:\n\nThe above copyright notice "
+        "and this permission notice shall be included in all copies or substantial portions of the Software.\n\nTHE SOFTWARE IS "
+        'PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF '
+        "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT "
+        "HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, "
+        "ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.\n"
+    )
+    gpl = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    )
+    texts = {
+        "MIT": f"MIT License\n\n{holder}{mit}", "BSD-2-Clause": holder + clauses + disclaimer,
+        "BSD-3-Clause": holder + clauses + third + disclaimer, "GPL-3.0": gpl, "AGPL-3.0": gpl.replace("GNU", "GNU Affero"),
+    }
+    files = [(f"{name}/{file}", text) for name, own in texts.items() for file, text in (("LICENSE", own), ("main.c", "int main"))]
+    files += [(f"z/{i}", f"the page number {i} of this software") for i in range(40)]
+    found = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert {path: name for path, name in found.items() if name} == {f"{name}/{file}": name for name in texts for file in ("LICENSE", "main.c")}
+
+
 def test_quality_model_tells_noise_from_prose(spark, odd_docs, no_docs):
     r = random.Random(8)
     rows = [(i, sentence(r, 80).capitalize() + "." if i % 2 else "#$% " + "BUY!! " * r.randint(5, 60), i % 2) for i in range(400)]
