@@ -3,12 +3,12 @@
 Lines and paragraphs of one text are often joined or wrapped differently in
 another. Texts are therefore cut into units of about seven words at places
 that depend on the surrounding words alone, so that a shared passage is cut
-alike wherever it stands. Unit digests are grouped over all documents, and the
-document with the lowest id keeps a unit, at its first place there. Where
-consecutive units hold at least ``LEAST_WORDS`` words that stand earlier too, that
-stretch is removed. A run of one word is a single passage, not repeats of itself.
-A repeated passage of 50 words has at least 20 of them in whole units; shorter
-repeats, such as common headings, stay.
+alike wherever it stands. Stretches of neighbouring units that just hold
+``LEAST_WORDS`` words are compared as a whole over all documents. The document with
+the lowest id keeps a stretch, at its first place there, and the others are removed,
+so nothing goes that only stands in pieces in several texts. A run of one word is a
+single passage, not repeats of itself. A repeated passage of 50 words has at least 20
+of them in whole units; shorter repeats, such as common headings, stay.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ LEAST_WORDS = 20
 # start units too, so that a run of one repeated word is cut alike at any length.
 REACH = 3
 
+# STEP times this is 1 in 64 bits.
+BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
+
 SPACE = np.zeros(256, bool)
 SPACE[list(b" \t\n\v\f\r")] = True
 
@@ -51,17 +54,35 @@ def unit_digests(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mixed(np.add.reduceat(hashes * powers[places], starts)).view(np.int64)
 
 
-def units(text: bytes, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers at which the units of a text start, and their digests; case of ASCII letters is ignored."""
+def units(text: bytes, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, int]:
+    """Word numbers at which the units of a text start, their digests, and the number of words; case of ASCII letters is ignored."""
     words = hashes.of(text.lower().split())
     if not len(words):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), 0
     starts = unit_starts(words)
-    return starts, unit_digests(words, starts)
+    return starts, unit_digests(words, starts), len(words)
+
+
+def stretches(starts: np.ndarray, digests: np.ndarray, words: int, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First unit, unit after the last, and digest of the shortest stretches with ``least_words`` words.
+
+    There is one from each unit on and one up to each unit, so that they cover
+    every longer passage of whole units. ``words`` is the length of the text.
+    """
+    count = len(starts)
+    ends, places = np.r_[starts, words][1:], np.arange(count)
+    last = np.searchsorted(ends, starts + least_words) + 1
+    first = np.searchsorted(starts, ends - least_words, side="right") - 1
+    pairs = np.unique(np.r_[(places * (count + 2) + last)[last <= count], (first * (count + 2) + places + 1)[first >= 0]])
+    first, last = np.divmod(pairs, count + 2)
+    powers = np.cumprod(np.r_[np.uint64(1), np.full(count, STEP)])
+    sums = np.cumsum(np.r_[np.uint64(0), digests.view(np.uint64) * powers[:count]])
+    back = np.cumprod(np.r_[np.uint64(1), np.full(count, BACK)])
+    return first, last, mixed((sums[last] - sums[first]) * back[first]).view(np.int64)
 
 
 def repeated_within(starts: np.ndarray, digests: np.ndarray) -> np.ndarray:
-    """Whether each unit of a text stands further up in it; a run of one word counts from its start."""
+    """Whether each stretch, by its first word and digest, stands further up in the text; a run of one word counts from its start."""
     _, first, same = np.unique(digests, return_index=True, return_inverse=True)
     places = np.arange(len(digests))
     run = np.r_[False, (digests[1:] == digests[:-1]) & (np.diff(starts) == 1)][: len(digests)]
@@ -70,38 +91,44 @@ def repeated_within(starts: np.ndarray, digests: np.ndarray) -> np.ndarray:
 
 def repeated_stretches(text: bytes, repeated: np.ndarray, hashes: WordHashes, least_words: int) -> list[tuple[int, int]]:
     """Byte offsets of the stretches to remove, up to the next word that stays."""
-    starts, digests = units(text, hashes)
-    if not len(starts):
-        return []
-    known = np.isin(digests, repeated) | repeated_within(starts, digests)
-    edges = np.flatnonzero(np.diff(np.r_[False, known, False]))
-    if not len(edges):
+    starts, digests, words = units(text, hashes)
+    first, last, digests = stretches(starts, digests, words, least_words)
+    known = np.isin(digests, repeated) | repeated_within(starts[first], digests)
+    if not known.any():
         return []
+    places = len(starts) + 1
+    covered = np.cumsum(np.bincount(first[known], minlength=places) - np.bincount(last[known], minlength=places)) > 0
+    edges = np.flatnonzero(np.diff(np.r_[False, covered]))
     blank = SPACE[np.frombuffer(text, np.uint8)]
     first = np.r_[np.flatnonzero(~blank & np.r_[True, blank[:-1]]), len(text)]
     starts = np.r_[starts, len(first) - 1]
     return [
         (int(first[starts[a]]), int(first[starts[b]]))
         for a, b in edges.reshape(-1, 2)
-        if starts[b] - starts[a] >= least_words
     ]
 
 
-def repeated_units(docs: DataFrame) -> DataFrame:
-    """``id`` of each document with the digests of its units that an earlier one holds."""
+def repeated_digests(docs: DataFrame, least_words: int) -> DataFrame:
+    """``id`` of each document that repeats something, with the digests of its stretches that an earlier one holds."""
 
-    @F.arrow_udf("array<bigint>")
-    def digests(texts: pa.Array) -> pa.Array:
-        hashes = WordHashes()
-        found = [np.unique(units(text, hashes)[1]) for text in utf8_texts(texts)]
-        return lists(map(len, found), pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
+    @F.arrow_udf("struct<digests:array<bigint>,within:boolean>")
+    def cut(texts: pa.Array) -> pa.Array:
+        hashes, found, within = WordHashes(), [np.zeros(0, np.int64)], []
+        for text in utf8_texts(texts):
+            starts, digests, words = units(text, hashes)
+            first, _, digests = stretches(starts, digests, words, least_words)
+            found.append(np.unique(digests))
+            within.append(len(found[-1]) < len(digests) and bool(repeated_within(starts[first], digests).any()))
+        digests = lists(map(len, found[1:]), pa.array(np.concatenate(found)))
+        return pa.StructArray.from_arrays([digests, pa.array(within, pa.bool_())], ["digests", "within"])
 
-    cut = stored(docs.select(_rank().alias("id"), digests("text").alias("digests")), "units")
-    rows = cut.select("id", F.explode("digests").alias("digest"))
+    found = stored(docs.select(_rank().alias("id"), cut("text").alias("cut")).select("id", "cut.*"), "stretches")
+    rows = found.select("id", F.explode("digests").alias("digest"))
     holders = rows.groupBy("digest").agg(F.min("id").alias("keeper"), F.max("id").alias("last"))
     shared = holders.where(F.col("keeper") < F.col("last")).select("digest", "keeper")
     later = rows.join(shared, "digest").where(F.col("id") > F.col("keeper"))
-    return later.groupBy("id").agg(F.collect_set("digest").alias("repeated"))
+    alone = found.where("within").select("id", F.lit(None).cast("long").alias("digest"))
+    return later.select("id", "digest").union(alone).groupBy("id").agg(F.collect_set("digest").alias("repeated"))
 
 
 def _rank() -> Column:
@@ -123,9 +150,8 @@ def without_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -
         hashes, kept, removed = WordHashes(), [], []
         for text, digests in zip(texts.cast(pa.binary()).to_pylist(), repeated):
             spans = []
-            if text:
-                earlier = digests.values.to_numpy() if digests.is_valid else np.zeros(0, np.int64)
-                spans = repeated_stretches(text, earlier, hashes, least_words)
+            if text and digests.is_valid:
+                spans = repeated_stretches(text, digests.values.to_numpy(), hashes, least_words)
             if spans:
                 # Bytes 128 to 191 continue a character.
                 characters = np.r_[0, np.cumsum((np.frombuffer(text, np.uint8) & 192) != 128)]
@@ -140,7 +166,7 @@ def without_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -
         )
 
     bound_batches(docs.sparkSession)
-    found = repeated_units(docs)
+    found = repeated_digests(docs, least_words)
     rows = docs.select(F.struct("*").alias("doc"), _rank().alias("id")).join(found, "id", "left")
     return rows.select("doc", cut("doc.text", "repeated").alias("cut")).select("doc", "cut.*")
 

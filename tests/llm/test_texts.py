@@ -108,6 +108,24 @@ def test_a_text_keeps_the_first_of_its_own_repeats(spark):
     assert rows[1].startswith(short) and len(rows[1].split()) < 20
 
 
+def test_words_that_stand_in_pieces_in_several_texts_stay(spark):
+    r = random.Random(7)
+    pieces = [sentence(r, 16) for _ in range(12)]
+    texts = [f"{sentence(r, 30)} {piece} {sentence(r, 30)}" for piece in pieces]
+    texts.append(" ".join(pieces))
+    # Whole units of under 20 words from each text, joined anew.
+    hashes = passages.WordHashes()
+    cuts = []
+    for text in texts[:-1]:
+        starts, words = passages.units(text.encode(), hashes)[0], text.split()
+        if starts[5] - starts[3] < 20:
+            cuts.append(" ".join(words[starts[3] : starts[5]]))
+    texts.append(" ".join(cuts))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = {row["doc"].doc_id: row.text for row in passages.without_repeated_passages(docs).collect()}
+    assert rows == dict(enumerate(texts))
+
+
 def test_long_runs_of_one_word_are_repeats_too(spark):
     r = random.Random(8)
     run = "na " * 60
