@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from attendflow.llm import language, mixing, near_duplicates, packing, passages, quality, repetition, token_counts
+from attendflow.llm import filter_audit, language, mixing, near_duplicates, nearest, packing, passages, quality, repetition, token_counts
 from attendflow.llm.text import stored, word_count
 from attendflow.llm.vocabulary import SharedTokenizer, read_tokenizer
 from attendflow.sources.tables import new_work_dir, read_table
@@ -99,3 +99,16 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.token_pieces(docs, word_tokenizer(spark))
     digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.place_pieces(digests, docs.count())
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the highest products for every id divisible by 20, among all of them."""
+    vector = nearest.whole_components(F.col("embedding")).alias("vector")
+    embeddings = read_table(spark, folder, "embeddings").select("vec_id", vector)
+    return nearest.highest_products(embeddings, F.col("vec_id") % 20 == 0)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of the filters."""
+    failures = filter_audit.failed_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return filter_audit.audit_filters(failures, filter_audit.TEXT_FILTERS)
