@@ -18,7 +18,7 @@ from attendflow.functions.encode import exact_indicator
 from attendflow.operators import changes, clean, duplicates, features, history, metrics, profile, trends
 from attendflow.operators import models as model_ops
 from attendflow.operators.batching import with_batch_numbers
-from attendflow.plans import current, ingest, training
+from attendflow.plans import current, evaluation, ingest, training
 from attendflow.plans import end_to_end as pipeline_run
 from attendflow.schema import APPOINTMENTS, KEY, POSITION
 from attendflow.sources import landing
@@ -113,10 +113,9 @@ def row_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Invalid lines with the first failed rule."""
-    return clean.quarantine(appointments(spark, folder)).select(
-        "delivery_id", POSITION, KEY, "reason"
-    )
+    """Store invalid lines with all their columns; returns the first failed rule of each."""
+    stored = ingest.write_quarantine(appointments(spark, folder), new_work_dir(spark, "quarantine"))
+    return stored.select("delivery_id", POSITION, KEY, "reason")
 
 
 # ----------------------------------------------------- cleaning and dedup
@@ -176,8 +175,15 @@ def changed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct contents of each delivery with their fingerprints."""
-    return changes.state_snapshot(_hashed(spark, folder))
+    """Store the distinct contents of each delivery as a version of the change-detection state."""
+    root, lines = new_work_dir(spark, "state"), appointments(spark, folder)
+    order = ingest.delivery_order(deliveries(spark, folder))
+    for run_id, delivery_id in enumerate(order, start=1):
+        ingest.publish_state(spark, lines.where(F.col("delivery_id") == delivery_id), root, run_id)
+    delivery_of_run = F.element_at(F.array(*map(F.lit, order)), F.col("run_id")).cast("int")
+    return ingest.read_state(spark, root).select(
+        delivery_of_run.alias("delivery_id"), "first_line_no", "line_count", "row_hash"
+    )
 
 
 def change_classification(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,8 +372,8 @@ def best_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluate_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Metrics, confusion counts and AUC rank per model."""
-    return metrics.evaluate_models(predictions(spark, folder))
+    """Metrics, confusion counts and AUC rank per model; stored with a report on the best and worst model."""
+    return evaluation.evaluate_and_report(spark, predictions(spark, folder), new_work_dir(spark, "evaluation"))
 
 
 # ------------------------------------------------- landing and ingest jobs
@@ -399,7 +405,9 @@ def replayed_store(spark: SparkSession, folder: str) -> str:
         spark,
         folder,
         "replay",
-        lambda root: ingest.replay(spark, appointments(spark, folder), deliveries(spark, folder), root),
+        lambda root: ingest.replay(
+            spark, landing.csv_scan(spark, landed_folder(spark, folder)), deliveries(spark, folder), root, batched=True
+        ),
     )
 
 
@@ -426,15 +434,12 @@ def batch_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the latest delivery against the state of the one before it."""
+    """Ingest the landed batches of the latest delivery against the state of the one before it."""
     order = ingest.delivery_order(deliveries(spark, folder))
-    lines = appointments(spark, folder)
-    root = new_work_dir(spark, "ingest")
+    landed, root = landed_folder(spark, folder), new_work_dir(spark, "ingest")
     if len(order) > 1:
-        previous = lines.where(F.col("delivery_id") == F.lit(order[-2]))
-        ingest.publish_state(spark, previous, root, len(order) - 1)
-    latest = lines.where(F.col("delivery_id") == F.lit(order[-1]))
-    ingest.ingest_delivery(spark, latest, root, len(order))
+        ingest.publish_state(spark, landing.read_landed(spark, landed, order[-2]), root, len(order) - 1)
+    ingest.ingest_delivery(spark, landing.read_landed(spark, landed, order[-1]), root, len(order), batched=True)
     return ingest.ingested_rows(spark, root)
 
 

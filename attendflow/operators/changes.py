@@ -25,7 +25,6 @@ from attendflow.sources.tables import materialize
 from attendflow.schema import KEY, POSITION, RAW_COLUMNS
 
 
-
 def with_row_hash(lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """Add ``row_hash``, the fingerprint of the raw columns."""
     return lines.withColumn("row_hash", row_fingerprint(columns))
@@ -36,50 +35,10 @@ def row_fingerprints(lines: DataFrame) -> DataFrame:
     return with_row_hash(lines).select("delivery_id", POSITION, "row_hash")
 
 
-def state_snapshot(hashed: DataFrame) -> DataFrame:
-    """Distinct contents of each delivery: the state kept for the next run."""
-    return hashed.groupBy("delivery_id", "row_hash").agg(
-        F.min(POSITION).alias("first_line_no"), F.count("*").alias("line_count")
-    ).select("delivery_id", "first_line_no", "line_count", "row_hash")
-
-
 def _shift_to_next(df: DataFrame) -> DataFrame:
     return df.withColumn("delivery_id", (F.col("delivery_id") + F.lit(1)).cast("int"))
 
 
-def previous_contents(hashed: DataFrame) -> DataFrame:
-    """Distinct contents of delivery ``K - 1``, labelled with ``K``."""
-    return _shift_to_next(hashed.select("delivery_id", "row_hash").distinct())
-
-
-def previous_keys(lines: DataFrame) -> DataFrame:
-    """Distinct keys (NULL included) of delivery ``K - 1``, labelled with ``K``."""
-    keys = lines.select("delivery_id", KEY).distinct()
-    return _shift_to_next(keys).select(
-        "delivery_id", F.col(KEY).alias("_prev_key"), F.lit(True).alias("_prev_hit")
-    )
-
-
-def changed_lines(hashed: DataFrame, previous: DataFrame) -> DataFrame:
-    """Lines whose content matches no row of ``previous`` for the same delivery.
-
-    ``previous`` holds ``delivery_id`` and ``row_hash`` (any state table).
-    Contents copied onto very many lines are spread over several tasks.
-    """
-    prev = previous.select("delivery_id", "row_hash").distinct()
-    return salted_join(hashed, prev, ["delivery_id", "row_hash"], "left_anti", spread_by=[POSITION])
-
-
-def with_existing_key(lines: DataFrame, reference_lines: DataFrame) -> DataFrame:
-    """Add ``existing_key``: the key (NULL matching NULL) occurs in ``K - 1``.
-
-    The NULL key or any other very frequent key is spread over several tasks.
-    """
-    prev = previous_keys(reference_lines).withColumnRenamed("_prev_key", KEY)
-    joined = salted_join(lines, prev, ["delivery_id", KEY], "left", spread_by=[POSITION], null_safe=True)
-    return joined.withColumn("existing_key", F.col("_prev_hit").isNotNull()).drop("_prev_hit")
-
-
 def content_counts(hashed: DataFrame) -> DataFrame:
     """One row per delivery and content: its key and how many lines carry it."""
     return hashed.groupBy("delivery_id", "row_hash").agg(
@@ -199,13 +158,12 @@ def delivery_change_counts(hashed: DataFrame, deliveries: DataFrame) -> DataFram
 
 
 def late_entries(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Keys first seen in ``K`` although booked before ``K - 1`` was received."""
-    booked = (
-        lines.where(F.col(KEY).isNotNull())
-        .withColumn("_at", parse_stamp("scheduled_day"))
-        .where(F.col("_at").isNotNull())
-    )
-    per_delivery = booked.groupBy(KEY, "delivery_id").agg(F.min("_at").alias("_at"))
+    """Keys first seen in ``K`` although booked before ``K - 1`` was received.
+
+    A line without a valid booking time still shows that its key was there.
+    """
+    keyed = lines.where(F.col(KEY).isNotNull()).withColumn("_at", parse_stamp("scheduled_day"))
+    per_delivery = keyed.groupBy(KEY, "delivery_id").agg(F.min("_at").alias("_at"))
     first = per_delivery.groupBy(KEY).agg(
         F.min(F.struct("delivery_id", "_at")).alias("_first")
     ).select(KEY, F.col("_first.delivery_id").alias("delivery_id"), F.col("_first._at").alias("scheduled_at"))

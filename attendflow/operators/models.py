@@ -109,9 +109,3 @@ def logistic_terms(spark: SparkSession, model: PipelineModel, features: Sequence
         (f, i + 1, float(c)) for i, (f, c) in enumerate(zip(features, coefficients))
     ]
     return spark.createDataFrame(rows, "term string, position int, coefficient double")
-
-
-def scaler_factors(model: PipelineModel, features: Sequence[str] = FEATURES) -> list[float]:
-    """Per-feature multipliers of a logistic pipeline's scaler (0 for constant)."""
-    std = model.stages[1].std.toArray().tolist()
-    return [0.0 if s == 0 else 1.0 / s for s in std]

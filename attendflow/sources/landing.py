@@ -5,6 +5,10 @@ holds one CSV file with a header line: ``line_no`` followed by the fourteen raw
 columns. The batch number is recorded in the folder name, so batch order is
 numeric (batch 1000 follows batch 999), and each delivery has its own folder.
 
+``<root>/_manifests/delivery_id=<K>`` names the number of batches of a delivery,
+1 to N. It is written last: a delivery is complete when its manifest exists and
+all of its batches are there.
+
 Text is written byte for byte: leading and trailing spaces are kept, empty
 text is written as ``""`` and NULL as the marker ``\\N``. A text that looks
 like the marker gets one more backslash, which reading takes off again.
@@ -12,6 +16,8 @@ like the marker gets one more backslash, which reading takes off again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +25,7 @@ from pyspark.sql import types as T
 
 from attendflow.operators.batching import with_batch_numbers
 from attendflow.schema import LANDED_SCHEMA, POSITION, RAW_COLUMNS
-from attendflow.sources.tables import path_exists
+from attendflow.sources.tables import list_names, move, path_exists, read_marker, write_marker
 
 NULL_MARKER = "\\N"
 
@@ -62,19 +68,60 @@ def land_batches(lines: DataFrame, root: str, size: int = 10_000) -> None:
     batch files behind. Each batch is shuffled to one task, so each batch
     folder gets exactly one file, sorted by ``line_no``.
     """
-    batched = with_batch_numbers(lines, size)
+    _write_batches(with_batch_numbers(lines, size), root, "delivery_id", "batch_no")
+    for name in list_names(lines.sparkSession, root):
+        if name.startswith("delivery_id="):
+            write_manifest(lines.sparkSession, root, int(name.split("=")[1]))
+
+
+def _write_batches(batched: DataFrame, path: str, *folders: str) -> None:
     (
-        marked(batched).select(POSITION, *RAW_COLUMNS, "delivery_id", "batch_no")
-        .repartition("delivery_id", "batch_no")
-        .sortWithinPartitions("delivery_id", "batch_no", POSITION)
+        marked(batched).select(POSITION, *RAW_COLUMNS, *folders)
+        .repartition(*folders)
+        .sortWithinPartitions(*folders, POSITION)
         .write.mode("errorifexists")
         .options(**CSV_OPTIONS)
-        .partitionBy("delivery_id", "batch_no")
-        .csv(root)
+        .partitionBy(*folders)
+        .csv(path)
     )
 
 
-BATCH_FILES = "delivery_id=*/batch_no=*/*.csv"
+def write_delivery(spark: SparkSession, batched: DataFrame, root: str, delivery_id: int) -> None:
+    """Land one delivery, whose lines carry ``batch_no``, beside those landed earlier.
+
+    The files are written aside and moved into place together, so an attempt
+    that fails leaves nothing that readers or streams see.
+    """
+    folder = f"{root.rstrip('/')}/delivery_id={delivery_id}"
+    if not path_exists(spark, folder):  # else only the manifest is missing
+        aside = f"{root.rstrip('/')}/_attempts/{uuid.uuid4().hex[:12]}"
+        _write_batches(batched, aside, "batch_no")
+        move(spark, aside, folder)
+    write_manifest(spark, root, delivery_id)
+
+
+def landed_batches(spark: SparkSession, root: str, delivery_id: int) -> set[int]:
+    """Numbers of the batches that a delivery has so far."""
+    names = list_names(spark, f"{root.rstrip('/')}/delivery_id={delivery_id}")
+    return {int(n.split("=")[1]) for n in names if n.startswith("batch_no=")}
+
+
+def write_manifest(spark: SparkSession, root: str, delivery_id: int) -> None:
+    """Declare that no more batches of a delivery will land."""
+    count = max(landed_batches(spark, root, delivery_id), default=0)
+    write_marker(spark, f"{root.rstrip('/')}/_manifests/delivery_id={delivery_id}", str(count))
+
+
+def expected_batches(spark: SparkSession, root: str, delivery_id: int) -> set[int] | None:
+    """The batches that a delivery's manifest names; ``None`` while it has no manifest."""
+    path = f"{root.rstrip('/')}/_manifests/delivery_id={delivery_id}"
+    return set(range(1, int(read_marker(spark, path)) + 1)) if path_exists(spark, path) else None
+
+
+def is_landed(spark: SparkSession, root: str, delivery_id: int) -> bool:
+    """Whether all batches of a delivery are there."""
+    expected = expected_batches(spark, root, delivery_id)
+    return expected is not None and expected <= landed_batches(spark, root, delivery_id)
 
 
 def batch_file_glob(root: str, delivery_id: int | None = None) -> str:

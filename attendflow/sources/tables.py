@@ -70,6 +70,17 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that does not exist yet."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    source_path, target_path = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    fs = source_path.getFileSystem(conf)
+    fs.mkdirs(target_path.getParent())
+    if fs.exists(target_path) or not fs.rename(source_path, target_path):
+        raise FileExistsError(f"cannot move {source} to {target}")
+
+
 def read_marker(spark: SparkSession, path: str) -> str:
     """The text of a marker file."""
     jvm = spark.sparkContext._jvm
