@@ -18,7 +18,7 @@ from attendflow.functions.encode import exact_indicator
 from attendflow.operators import changes, clean, duplicates, features, history, metrics, profile, trends
 from attendflow.operators import models as model_ops
 from attendflow.operators.batching import with_batch_numbers
-from attendflow.plans import current, evaluation, ingest, training
+from attendflow.plans import backtest, compaction, current, evaluation, ingest, reminders, training
 from attendflow.plans import end_to_end as pipeline_run
 from attendflow.schema import APPOINTMENTS, KEY, POSITION
 from attendflow.sources import landing
@@ -399,16 +399,14 @@ def landed_folder(spark: SparkSession, folder: str) -> str:
     )
 
 
+def _replay(spark: SparkSession, folder: str, root: str) -> None:
+    lines = landing.csv_scan(spark, landed_folder(spark, folder))
+    ingest.replay(spark, lines, deliveries(spark, folder), root, batched=True)
+
+
 def replayed_store(spark: SparkSession, folder: str) -> str:
     """Ingest store after replaying every delivery of ``folder`` in order."""
-    return _memo_dir(
-        spark,
-        folder,
-        "replay",
-        lambda root: ingest.replay(
-            spark, landing.csv_scan(spark, landed_folder(spark, folder)), deliveries(spark, folder), root, batched=True
-        ),
-    )
+    return _memo_dir(spark, folder, "replay", lambda root: _replay(spark, folder, root))
 
 
 def land_delivery_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -448,6 +446,13 @@ def replay_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingested_rows(spark, replayed_store(spark, folder))
 
 
+def compact_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the batch files of a replayed history; files and rows per delivery."""
+    root = new_work_dir(spark, "compaction")
+    _replay(spark, folder, root)
+    return compaction.compact_history(spark, root)
+
+
 def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per-batch audit of every delivery's ingest run."""
     audit = ingest.read_audit(spark, replayed_store(spark, folder))
@@ -558,6 +563,18 @@ def score_changed_appointments(spark: SparkSession, folder: str) -> DataFrame:
     return training.score_rows(loaded, rows, ["delivery_id", "batch_no", KEY])
 
 
+def backtest_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run of the history scored by models trained on the runs before it."""
+    return backtest.backtest_by_run(spark, appointment_history(spark, folder), new_work_dir(spark, "backtest"))
+
+
+def reminder_call_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits to come of the latest delivery, by day and predicted risk of a miss."""
+    log = deliveries(spark, folder).join(latest_delivery(spark, folder), "delivery_id", "left_semi")
+    lines = appointments(spark, folder).join(log, "delivery_id", "left_semi")
+    return reminders.reminder_call_list(spark, lines, log, trained_models(spark, folder))
+
+
 def end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Land, ingest, train on the combined history, evaluate and rank."""
     return pipeline_run.run(

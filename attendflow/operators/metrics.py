@@ -25,8 +25,10 @@ trapezoids between a point and its predecessor, whose counts are
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,7 +37,6 @@ from attendflow.schema import MODEL_NAMES
 from attendflow.sources.tables import materialize
 
 
-
 def _ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
@@ -224,21 +225,24 @@ def binned_points(points: DataFrame, num_bins: int = 1000) -> DataFrame:
     """Merge adjacent distinct scores into at most ``num_bins`` bins.
 
     Bins hold about equal row counts; with ``num_bins`` or fewer distinct
-    scores every score keeps its own point, so areas stay exact.
+    scores every score keeps its own point, so areas stay exact. ``points`` has
+    the few rows per model of ``score_histogram``, so each window is small.
     """
+    upto = Window.partitionBy("model").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("model")
+    summed = points.select(
+        "*",
+        *(F.sum(c).over(upto).alias(f"cum_{c}") for c in ("p", "n")),
+        *(F.sum(c).over(whole).alias(f"tot_{c}") for c in ("p", "n")),
+        F.row_number().over(upto).alias("cum_d"),
+        F.count("*").over(whole).alias("tot_d"),
+    )
     rows_before = F.col("cum_p") + F.col("cum_n") - F.col("p") - F.col("n")
     by_rows = F.floor(rows_before * F.lit(num_bins) / (F.col("tot_p") + F.col("tot_n")))
-    binned = points.withColumn(
-        "_bin", F.when(F.col("tot_d") <= num_bins, F.col("cum_d")).otherwise(by_rows)
-    )
+    binned = summed.withColumn("_bin", F.when(F.col("tot_d") <= num_bins, F.col("cum_d")).otherwise(by_rows))
     return binned.groupBy("model", "_bin").agg(
-        F.max("score").alias("score"),
-        F.sum("p").alias("p"),
-        F.sum("n").alias("n"),
-        F.max("cum_p").alias("cum_p"),
-        F.max("cum_n").alias("cum_n"),
-        F.first("tot_p").alias("tot_p"),
-        F.first("tot_n").alias("tot_n"),
+        *(F.sum(c).alias(c) for c in ("p", "n")),
+        *(F.max(c).alias(c) for c in ("score", "cum_p", "cum_n", "tot_p", "tot_n")),
     )
 
 
@@ -267,9 +271,62 @@ def auc_table(predictions: DataFrame, rows_per_bucket: int = 1_000_000) -> DataF
     return curve_areas(score_points(scored_rows(predictions), rows_per_bucket))
 
 
-def binned_auc(predictions: DataFrame, num_bins: int = 1000, rows_per_bucket: int = 1_000_000) -> DataFrame:
+# Points of a histogram that one task sends on for each model.
+HISTOGRAM_POINTS = 8000
+
+
+def merge_neighbours(scores: np.ndarray, counts: np.ndarray, points: int) -> tuple[np.ndarray, np.ndarray]:
+    """Merge equal scores, then neighbours until about ``points`` are left.
+
+    ``counts`` has one column per kind of row. Merged neighbours hold at most
+    a ``points``-th of all rows together and take the highest of their scores.
+    With ``points`` or fewer distinct scores, none are merged.
+    """
+    order = np.argsort(scores, kind="stable")
+    scores, counts = scores[order], counts[order]
+    starts = np.flatnonzero(np.r_[True, scores[1:] != scores[:-1]])
+    scores, counts = scores[starts], np.add.reduceat(counts, starts)
+    if len(scores) <= points:
+        return scores, counts
+    group = (np.cumsum(counts.sum(1)) - 1) * points // counts.sum()
+    last = np.r_[group[1:] != group[:-1], True]
+    starts = np.r_[0, np.flatnonzero(last)[:-1] + 1]
+    return scores[last], np.add.reduceat(counts, starts)
+
+
+def _histograms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One histogram per model from rows ``model``, ``score``, ``p`` and ``n``."""
+    found: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+    for batch in batches:
+        names = batch["model"].dictionary_encode()
+        codes = names.indices.to_numpy(zero_copy_only=False)
+        scores = batch["score"].to_numpy(zero_copy_only=False)
+        counts = np.column_stack([batch[c].to_numpy(zero_copy_only=False) for c in ("p", "n")])
+        for code, name in enumerate(names.dictionary.to_pylist()):
+            own = codes == code
+            old = found.get(name, (np.zeros(0), np.zeros((0, 2), np.int64)))
+            found[name] = merge_neighbours(np.r_[old[0], scores[own]], np.r_[old[1], counts[own]], HISTOGRAM_POINTS)
+    for name, (scores, counts) in found.items():
+        columns = [pa.array([name] * len(scores)), pa.array(scores), *(pa.array(c) for c in counts.T.copy())]
+        yield pa.RecordBatch.from_arrays(columns, ["model", "score", "p", "n"])
+
+
+def score_histogram(predictions: DataFrame, merging_tasks: int = 32) -> DataFrame:
+    """``model``, ``score`` and its rows with (``p``) and without (``n``) the label, in bounded size.
+
+    Each task reduces its rows to a histogram of fixed size, and a few tasks
+    merge these, so distinct scores are never shuffled.
+    """
+    schema = "model string, score double, p bigint, n bigint"
+    positive = (F.col("label") == 1).cast("bigint")
+    rows = scored_rows(predictions).select("model", "score", positive.alias("p"), (1 - positive).alias("n"))
+    merged = rows.mapInArrow(_histograms, schema).repartition(merging_tasks).mapInArrow(_histograms, schema)
+    return merged.groupBy("model", "score").agg(F.sum("p").alias("p"), F.sum("n").alias("n"))
+
+
+def binned_auc(predictions: DataFrame, num_bins: int = 1000) -> DataFrame:
     """Areas on at most ``num_bins`` score bins."""
-    return curve_areas(binned_points(score_points(scored_rows(predictions), rows_per_bucket), num_bins))
+    return curve_areas(binned_points(score_histogram(predictions), num_bins))
 
 
 # --------------------------------------------------------------- comparison

@@ -28,19 +28,23 @@ ROWS_PER_PARTITION = 250_000
 PREDICTION_COLUMNS = ["model", KEY, "label", "prediction", "probability", "raw_prediction"]
 
 
-def training_rows(history: DataFrame, preset: Preset = APPOINTMENTS) -> DataFrame:
-    """Usable history rows with ``class_weight`` and ``side``.
+def spread_rows(rows: DataFrame) -> DataFrame:
+    """Deal rows out by identity, so that the same rows give the same models on any cluster.
 
-    Tree sampling follows the partitions, so rows are dealt out by identity
-    and sorted, and their number alone sets the number of partitions. The same
-    history then gives the same models on any cluster.
+    Tree sampling follows the partitions, so the rows are sorted and their
+    number alone sets the number of partitions.
     """
+    count = rows.count()
+    partitions = max(min(16, count // 5_000 + 1), count // ROWS_PER_PARTITION)
+    return rows.repartition(partitions, *ROW_IDENTITY).sortWithinPartitions(*ROW_IDENTITY, KEY)
+
+
+def training_rows(history: DataFrame, preset: Preset = APPOINTMENTS) -> DataFrame:
+    """Usable history rows with ``class_weight`` and ``side``."""
     weights = features.class_weights(history).select("label", models.WEIGHT)
     usable = features.usable_rows(history, preset.features)
     weighted = usable.join(F.broadcast(weights), "label", "inner")
-    partitions = max(16, history.count() // ROWS_PER_PARTITION)
-    spread = weighted.repartition(partitions, *ROW_IDENTITY).sortWithinPartitions(*ROW_IDENTITY, KEY)
-    return features.with_split_side(spread, preset.split_fraction, preset.split_seed)
+    return features.with_split_side(spread_rows(weighted), preset.split_fraction, preset.split_seed)
 
 
 def pipelines(preset: Preset = APPOINTMENTS) -> dict[str, Pipeline]:

@@ -105,6 +105,19 @@ def table_version(spark: SparkSession, folder: str, *names: str) -> tuple:
     return tuple(sorted(files))
 
 
+def data_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """Path and size of every Parquet file below a folder."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    files, found = p.getFileSystem(conf).listFiles(p, True), []
+    while files.hasNext():
+        file = files.next()
+        if file.getPath().getName().endswith(".parquet"):
+            found.append((str(file.getPath()), file.getLen()))
+    return found
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside a folder (empty if it does not exist)."""
     jvm = spark.sparkContext._jvm

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from attendflow.functions.dates import parse_stamp, stamp_ok
-from attendflow.plans import ingest
-from attendflow.schema import KEY, RAW_COLUMNS
+from attendflow.plans import compaction, ingest
+from attendflow.plans.compaction import compact_history
+from attendflow.schema import KEY, RAW_COLUMNS, Preset
 from attendflow.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -79,7 +81,7 @@ def test_retry_after_crash_before_commit_matches_clean_run(spark, scratch_dir):
     crash_root = os.path.join(scratch_dir, "crash")
     ingest.ingest_delivery(spark, day1, crash_root, 1)
     classified = ingest.prepare_run(spark, day2, crash_root, 2)
-    assert ingest.write_run(classified, crash_root, 2)[1]
+    assert ingest.write_run(classified, crash_root, 2)[1].wrote
     # No commit: the run "crashed" after writing its rows and its state.
     assert ingest.committed_runs(spark, crash_root) == [1]
     ingest.ingest_delivery(spark, day2, crash_root, 2)
@@ -98,6 +100,52 @@ def test_uncommitted_state_is_not_a_previous_run(spark, scratch_dir):
     assert ingest.committed_runs(spark, root) == [1]
 
 
+def test_totals_observed_while_writing_equal_the_audit(spark, scratch_dir):
+    for run_id, day in enumerate(day_lines(spark), 1):
+        result = ingest.ingest_delivery(spark, day, scratch_dir, run_id)
+        audit = ingest.read_audit(spark, scratch_dir).where(F.col("run_id") == run_id)
+        sums = audit.agg(*(F.sum(c) for c in ingest.AUDIT_COLUMNS[2:])).first()
+        found = (result.raw_lines, result.changed_lines, result.rejected_lines, result.duplicate_lines, result.written_rows)
+        assert found == tuple(sums) and result.written_rows > 0
+    nothing = ingest.ingest_delivery(spark, day.limit(0), scratch_dir, 3)
+    assert (nothing.raw_lines, nothing.written_rows, nothing.wrote) == (0, 0, False)
+
+
+def test_merged_files_hold_the_same_history(spark, scratch_dir):
+    day1, day2 = day_lines(spark)
+    small = Preset(batch_size=50)
+    ingest.ingest_delivery(spark, day1, scratch_dir, 1, small)
+    before = history_rows(spark, scratch_dir)
+    first = compact_history(spark, scratch_dir).first()
+    assert first.files_before >= first.batch_count > 5 and first.files_after == 1
+    assert history_rows(spark, scratch_dir) == before and first.row_count == len(before)
+    # A later run is appended, and a second merge leaves the first run's file alone.
+    ingest.ingest_delivery(spark, day2, scratch_dir, 2, small)
+    everything = history_rows(spark, scratch_dir)
+    assert len(everything) > len(before)
+    report = {r.delivery_id: r for r in compact_history(spark, scratch_dir, target_bytes=4000).collect()}
+    assert (report[1].files_before, report[1].files_after) == (1, 1)
+    assert report[2].files_after <= min(report[2].files_before, 1 + 2 * report[2].bytes_after / 4000)
+    assert history_rows(spark, scratch_dir) == everything
+    again = {r.delivery_id: r for r in compact_history(spark, scratch_dir, target_bytes=4000).collect()}
+    assert [r.files_before for r in again.values()] == [r.files_after for r in report.values()]
+
+
+def test_a_stop_before_the_switch_leaves_the_old_files_in_force(spark, scratch_dir, monkeypatch):
+    ingest.ingest_delivery(spark, day_lines(spark)[0], scratch_dir, 1, Preset(batch_size=50))
+    before = history_rows(spark, scratch_dir)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(compaction, "write_marker", stop)
+    with pytest.raises(RuntimeError):
+        compact_history(spark, scratch_dir)
+    monkeypatch.undo()
+    assert history_rows(spark, scratch_dir) == before
+    assert compact_history(spark, scratch_dir).first().row_count == len(before)
+
+
 def test_audit_law_per_batch(spark, scratch_dir):
     day1, day2 = day_lines(spark)
     root = os.path.join(scratch_dir, "store")
