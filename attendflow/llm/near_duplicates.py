@@ -31,6 +31,9 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 32, 6
 TOLERANCE = 1e-5
 
+# Size of the filter that keeps texts without candidates out of the exchange: 8 MB.
+FILTER_BITS = 1 << 26
+
 # Shingles (8 bytes each) that one block of a group holds.
 BLOCK_SHINGLES = 1_000_000
 
@@ -172,6 +175,21 @@ def in_blocks(members: DataFrame) -> DataFrame:
     return dealt.select("node", "root", "block", (F.col("block") != F.col("other")).alias("across"), task.alias("task"))
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` without most of those whose ``keys`` are not in ``wanted``; none that is there goes.
+
+    Each key marks one bit of a table of fixed size, which is sent to all tasks.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS)) + 1
+    bits = wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
+    )
+    within = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(within / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = byte.bitwiseAND(F.pow(F.lit(2), within % 8).cast("int")) != 0
+    return rows.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("part")).where(marked).select(*rows.columns)
+
+
 def verified_links(docs: DataFrame, members: DataFrame) -> DataFrame:
     """``node``, ``links`` and ``root`` from every task; links are checked exactly."""
 
@@ -193,7 +211,8 @@ def verified_links(docs: DataFrame, members: DataFrame) -> DataFrame:
         return pa.table({"node": node[order], "links": links[order], "root": roots[order]})
 
     own = members.select(F.col("node").alias("own_node"), F.col("doc_id").alias("own_id"))
-    chosen = docs.join(own, (F.col("node") == F.col("own_node")) & F.col("doc_id").eqNullSafe(F.col("own_id")), "left_semi")
+    likely = likely_among(docs, members, "node", "doc_id")
+    chosen = likely.join(own, (F.col("node") == F.col("own_node")) & F.col("doc_id").eqNullSafe(F.col("own_id")), "left_semi")
     sets = chosen.select("node", shingle_sets("text").alias("items"))
     return (
         in_blocks(members)

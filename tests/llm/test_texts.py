@@ -169,3 +169,11 @@ def test_rules_count_windows_of_eight_words(odd_docs, no_docs):
         assert row.base_failed == (len(words) < 20 or 100 * len(covered) > 30 * len(words))
         assert not (row.base_failed and row.kept)
     assert repetition.apply_rules(no_docs).count() == 0
+
+
+def test_filter_before_the_exchange_keeps_every_wanted_row(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FILTER_BITS", 1 << 16)
+    rows = spark.range(20_000).selectExpr("id * 7919 as node", "if(id % 10 = 0, null, id) as doc_id", "id")
+    wanted = rows.where("id % 100 < 2")
+    kept = {r.id for r in near_duplicates.likely_among(rows, wanted, "node", "doc_id").collect()}
+    assert {r.id for r in wanted.collect()} <= kept and len(kept) < 1000
