@@ -26,8 +26,11 @@ from pyspark.sql import SparkSession
 # Words remembered by one Python worker, about 200 bytes each, in two halves.
 REMEMBERED_WORDS = 600_000
 
-# Texts whose new words are encoded together.
-TEXTS_AT_ONCE = 32
+# Bytes of texts whose new words are encoded together.
+BYTES_AT_ONCE = 1 << 20
+
+# Marks that often end a word.
+ENDINGS = b".,;:!?"
 
 # A character that is a token of its own between two words.
 MARK = "\x01"
@@ -80,6 +83,12 @@ class TokenIds:
         self._by_word = by_word
         mark = self._encode(f" {MARK} ")
         self._mark = mark[0] if len(mark) == 1 else None
+        # Vocabularies that split such a mark off need not see a word again for it.
+        self._endings = {}
+        for ending in map(chr, ENDINGS):
+            ids = self._encode(ending)
+            if by_word and all(self._encode(w + ending) == self._encode(w) + ids for w in ("a", "Z", "word", "Of", "7", "x1", "2027")):
+                self._endings[ord(ending)] = np.array(ids, "<u4").tobytes()
         self._words: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
 
@@ -89,22 +98,29 @@ class TokenIds:
             for text in texts:
                 yield np.array(self._encode(text.decode()), "<u4").tobytes()
             return
-        for first in range(0, len(texts), TEXTS_AT_ONCE):
-            split = [text.split() for text in texts[first : first + TEXTS_AT_ONCE]]
-            self._learn(set().union(*split))
-            for words in split:
-                yield b"".join(map(self._words.__getitem__, words))
+        waiting, size = [], 0
+        for number, text in enumerate(texts, 1):
+            waiting.append(text.split())
+            size += len(text)
+            if size >= BYTES_AT_ONCE or number == len(texts):
+                self._learn(set().union(*waiting))
+                for words in waiting:
+                    yield b"".join(map(self._words.__getitem__, words))
+                waiting, size = [], 0
 
     def _learn(self, words: set[bytes]) -> None:
         if len(self._words) > REMEMBERED_WORDS // 2:
             self._older, self._words = self._words, {}  # what was not used lately goes
-        new = []
+        new, ended = [], []
         for word in words.difference(self._words):
             ids = self._older.get(word)
-            if ids is None:
-                new.append(word)
-            else:
+            if ids is not None:
                 self._words[word] = ids
+            elif word[-1] in self._endings and word[-2:-1].isalnum():
+                ended.append(word)
+            else:
+                new.append(word)
+        new += {word[:-1] for word in ended}.difference(self._words, new)
         mark = MARK.encode()
         if new and self._mark is not None and mark not in b" ".join(new):
             # One call for many words: the library's cost per call is high.
@@ -116,6 +132,8 @@ class TokenIds:
         else:
             for word in new:
                 self._words[word] = np.array(self._encode(word.decode()), "<u4").tobytes()
+        for word in ended:
+            self._words[word] = self._words[word[:-1]] + self._endings[word[-1]]
 
 
 _loaded: dict[tuple[str, bool], TokenIds] = {}

@@ -75,3 +75,12 @@ def test_sum_of_squares_stays_near_the_least_number_of_sequences():
     lengths = np.sort(np.random.default_rng(1).integers(1, 400, 4000))[::-1]
     places, _ = sum_of_squares(lengths, 1000)
     assert places.max() + 1 <= 1.01 * np.ceil(lengths.sum() / 1000) + 2
+
+
+def test_words_that_end_in_marks_give_the_tokens_of_the_whole_text():
+    with open(FILE, "rb") as file:
+        data = file.read()
+    text = "Word word. Word, x1; 7. 2027! é. naïve, A?! don't. it's: ... a.. ,a .5 ß? ́. end.́ Of"
+    expected = Tokenizer.from_buffer(data).encode(text, add_special_tokens=False).ids
+    ids = next(TokenIds(".json", True, data).of([text.encode()]))
+    assert np.frombuffer(ids, "<u4").tolist() == expected
