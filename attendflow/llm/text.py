@@ -6,7 +6,9 @@ A word is a run of characters other than the six ASCII white-space characters
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import ctypes
+from collections.abc import Callable, Iterable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +46,26 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(bound, BATCH_BYTES)
 
 
+@cache
+def _trim() -> Callable[[int], int]:
+    try:
+        return ctypes.CDLL(None).malloc_trim
+    except (AttributeError, OSError, TypeError):  # only some systems have it
+        return lambda keep: 0
+
+
+def return_memory() -> None:
+    """Give memory that earlier batches used back to the system.
+
+    Workers live on from one function to the next, and several share a machine.
+    """
+    pa.default_memory_pool().release_unused()
+    _trim()(0)
+
+
 def utf8_texts(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of every text, empty for NULL."""
+    return_memory()
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
