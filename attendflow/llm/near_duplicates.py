@@ -212,7 +212,8 @@ def verified_links(docs: DataFrame, members: DataFrame) -> DataFrame:
 
     own = members.select(F.col("node").alias("own_node"), F.col("doc_id").alias("own_id"))
     likely = likely_among(docs, members, "node", "doc_id")
-    chosen = likely.join(own, (F.col("node") == F.col("own_node")) & F.col("doc_id").eqNullSafe(F.col("own_id")), "left_semi")
+    # Not a semi join: Spark would move that one before the filter, and shuffle all texts.
+    chosen = likely.join(own, (F.col("node") == F.col("own_node")) & F.col("doc_id").eqNullSafe(F.col("own_id")))
     sets = chosen.select("node", shingle_sets("text").alias("items"))
     return (
         in_blocks(members)
