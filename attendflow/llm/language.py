@@ -9,7 +9,6 @@ higher than nearly all texts of the language reach.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -21,7 +20,6 @@ from attendflow.llm.text import row_hashes
 
 ORDER = 4
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 # Texts whose words are scored together in a task.
 TEXTS_AT_ONCE = 1000
@@ -151,16 +149,21 @@ def train(labelled: DataFrame, most_documents: int = 2000, accepted: float = 0.9
     Each language uses about ``most_documents`` documents, chosen by a hash of
     their ids, which bounds the models; smaller languages use all. The limit
     for rejection is the cross-entropy that the share ``accepted`` of these
-    texts stays under, plus a tenth.
+    texts stays under, plus a tenth. Without any words to learn from, the
+    models know no language.
     """
     labelled = labelled.where(F.col("lang").isNotNull())
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    nothing = LanguageModels([], [], 0.0, (), {})
     if not sizes:
-        raise ValueError("no labelled texts to learn from")
+        return nothing
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, most_documents / n))])
     draw = F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1_000_000)) / 1_000_000
     sample = labelled.where(draw < share[F.col("lang")])
-    models = build(count_grams(sample))
+    counts = count_grams(sample)
+    if not counts:
+        return nothing
+    models = build(counts)
     scored = with_language(sample, models, "lang").where(F.col("lang") == F.col("lang_pred"))
     limits = scored.groupBy("lang").agg(F.percentile_approx("bits", accepted).alias("bits")).collect()
     return replace(models, limits={row["lang"]: 1.1 * row["bits"] for row in limits})
@@ -180,8 +183,12 @@ def with_language(docs: DataFrame, models: LanguageModels, *kept: str) -> DataFr
     ``score`` is the probability of the language among those learned, from at
     most 100 characters' worth of evidence; ``bits`` the cross-entropy per
     character. A text that is NULL or has no letter gets ``und``, score 0 and
-    is rejected. ``kept`` names further columns to keep.
+    is rejected, and so is every text if the models know no language. ``kept``
+    names further columns to keep.
     """
+    if not models.languages:
+        unknown = F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("bits")
+        return docs.select("doc_id", *kept, *unknown, F.lit(True).alias("rejected"))
     shared = docs.sparkSession.sparkContext.broadcast(models)
     languages = np.array([*models.languages, UNKNOWN], object)
 
@@ -195,7 +202,7 @@ def with_language(docs: DataFrame, models: LanguageModels, *kept: str) -> DataFr
             if len(words) > REMEMBERED_WORDS:
                 words, table = _Words(), table[:0]
             used = [
-                np.fromiter(map(words.__getitem__, text.lower().split()), np.int32) if LETTER.search(text) else None
+                np.fromiter(map(words.__getitem__, text.lower().split()), np.int32) if any(map(str.isalpha, text)) else None
                 for text in texts
             ]
             fresh = list(words)[len(table) :]

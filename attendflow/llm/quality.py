@@ -71,6 +71,10 @@ def all_statistics(texts: pa.Array) -> np.ndarray:
     return np.array([statistics(text) for text in utf8_texts(texts)]).reshape(-1, STATISTICS)
 
 
+# The score of a model that knows only one class, or none.
+NEUTRAL = 0.5
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Per class (0 low, 1 high): mean, inverse Cholesky factor, half log determinant."""
@@ -116,7 +120,10 @@ def moments(labelled: DataFrame) -> dict[int, tuple[float, np.ndarray, np.ndarra
 
 
 def fit(labelled: DataFrame, shrinkage: float = 0.3, ridge: float = 1e-3, scale: float = 4.0) -> QualityModel:
-    """Fit the model on rows of ``stats`` and ``label`` (0 or 1; both must occur).
+    """Fit the model on rows of ``stats`` and ``label`` (0 or 1).
+
+    If one of the labels does not occur, nothing can be told apart and every
+    text scores ``NEUTRAL``.
 
     Each class covariance is mixed with the pooled one (``shrinkage``), and
     ``ridge`` is added to its diagonal, so constant statistics do no harm.
@@ -125,7 +132,7 @@ def fit(labelled: DataFrame, shrinkage: float = 0.3, ridge: float = 1e-3, scale:
     """
     sums = moments(labelled)
     if not all(count for count, _, _ in sums.values()):
-        raise ValueError("the labelled rows must hold both classes")
+        return QualityModel(np.zeros((2, STATISTICS)), np.zeros((2, STATISTICS, STATISTICS)), np.zeros(2), 0.0, scale)
     means = np.array([total / count for count, total, _ in sums.values()])
     spreads = [
         outer / count - np.outer(mean, mean) for (count, _, outer), mean in zip(sums.values(), means)
