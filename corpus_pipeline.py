@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attendflow.llm import mixing, near_duplicates, packing, passages, queries
+from attendflow.llm import mixing, near_duplicates, packing, passages, quality, queries
 from attendflow.llm.text import stored
 from attendflow.sources.tables import read_table
 
@@ -18,8 +18,9 @@ LEAST_QUALITY = 0.7
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that the quality classifier scores at 0.7 or more."""
-    return queries.with_quality(docs, read_table(spark, sf_dir, "labels")).where(F.col("score") >= LEAST_QUALITY).select("doc.*")
+    """Keep documents that the quality classifier scores at 0.7 or more; all, if it had nothing to learn from."""
+    scored = queries.with_quality(docs, read_table(spark, sf_dir, "labels"))
+    return scored.where((F.col("score") >= LEAST_QUALITY) | (F.col("score") == quality.NEUTRAL)).select("doc.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
