@@ -100,7 +100,7 @@ def test_uncommitted_state_is_not_a_previous_run(spark, scratch_dir):
     assert ingest.committed_runs(spark, root) == [1]
 
 
-def test_totals_observed_while_writing_equal_the_audit(spark, scratch_dir):
+def test_totals_of_a_run_equal_its_audit(spark, scratch_dir):
     for run_id, day in enumerate(day_lines(spark), 1):
         result = ingest.ingest_delivery(spark, day, scratch_dir, run_id)
         audit = ingest.read_audit(spark, scratch_dir).where(F.col("run_id") == run_id)
