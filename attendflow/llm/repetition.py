@@ -136,11 +136,15 @@ def text_statistics(column: pa.Array) -> pa.Array:
 
 
 def repetition_verdict(
-    most_covered: float = 0.3, longest: int = 100, stats: str = "stats"
+    most_covered: float = 0.3, longest: int = 100, longest_share: float = 0.15, stats: str = "stats"
 ) -> Column:
-    """Whether repeats cover at most a fraction of the words and none is longer than ``longest``."""
+    """Whether repeats cover at most a fraction of the words, and no single one is too long.
+
+    A repeat may have ``longest`` words and make up ``longest_share`` of its text.
+    """
     share = F.col(f"{stats}.n_repeat_words") <= most_covered * F.col(f"{stats}.n_words")
-    return share & (F.col(f"{stats}.longest_repeat") <= longest)
+    most = F.least(F.lit(longest), longest_share * F.col(f"{stats}.n_words"))
+    return share & (F.col(f"{stats}.longest_repeat") <= most)
 
 
 def apply_rules(docs: DataFrame, least_words: int = 20, most_repeated: float = 0.3) -> DataFrame:

@@ -117,7 +117,7 @@ def test_words_that_stand_in_pieces_in_several_texts_stay(spark):
     hashes = passages.WordHashes()
     cuts = []
     for text in texts[:-1]:
-        starts, words = passages.units(text.encode(), hashes)[0], text.split()
+        starts, words = passages.unit_starts(hashes.of(text.encode().split())), text.split()
         if starts[5] - starts[3] < 20:
             cuts.append(" ".join(words[starts[3] : starts[5]]))
     texts.append(" ".join(cuts))
@@ -126,6 +126,23 @@ def test_words_that_stand_in_pieces_in_several_texts_stay(spark):
     assert rows == dict(enumerate(texts))
 
 
+def test_repeated_lines_and_paragraphs_go_completely(spark):
+    r = random.Random(9)
+    common = [sentence(r, r.randint(20, 40)) for _ in range(8)]
+    lines = [[r.choice(common) if r.random() < 0.4 else sentence(r, r.randint(1, 40)) for _ in range(10)] for _ in range(30)]
+    seen, expected = set(), []
+    for text in lines:
+        expected.append([line for line in text if line not in seen and not seen.add(line)])
+    # A paragraph that another text wraps differently.
+    wrapped = [sentence(r, 9) for _ in range(4)]
+    lines += [["before", "", *wrapped, "", "after"], ["first", "", " ".join(wrapped).title(), "", "last"]]
+    expected += [["before", *wrapped, "after"], ["first", "last"]]
+    texts = ["\n".join(text) for text in lines]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = {row["doc"].doc_id: row.text for row in passages.without_repeated_passages(docs).collect()}
+    assert [[line for line in rows[i].split("\n") if line] for i in range(len(texts))] == expected
+
+
 def test_long_runs_of_one_word_are_repeats_too(spark):
     r = random.Random(8)
     run = "na " * 60
@@ -171,6 +188,16 @@ def test_rules_count_windows_of_eight_words(odd_docs, no_docs):
     assert repetition.apply_rules(no_docs).count() == 0
 
 
+def test_one_repeat_may_not_make_up_much_of_a_text(spark):
+    r = random.Random(10)
+    once, again = sentence(r, 18), sentence(r, 110)
+    texts = [f"{once} {sentence(r, 60)} {once}", f"{once} {sentence(r, 120)} {once}", f"{again} {sentence(r, 900)} {again}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = {row.doc_id: row for row in repetition.apply_rules(docs, most_repeated=0.4).collect()}
+    assert not any(row.base_failed for row in rows.values())
+    assert [rows[i].kept for i in range(3)] == [False, True, False]
+
+
 def test_filter_before_the_exchange_keeps_every_wanted_row(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "FILTER_BITS", 1 << 16)
     rows = spark.range(20_000).selectExpr("id * 7919 as node", "if(id % 10 = 0, null, id) as doc_id", "id")
