@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from attendflow.functions.dates import clamp_lower, parse_stamp, stamp_ok, visit_weekday, wait_days_raw
 from attendflow.functions.encode import exact_indicator
-from attendflow.operators import changes, clean, duplicates, features, history, metrics, profile, trends
+from attendflow.operators import changes, clean, duplicates, features, groups, history, metrics, profile, trends
 from attendflow.operators import models as model_ops
 from attendflow.operators.batching import with_batch_numbers
-from attendflow.plans import backtest, compaction, current, evaluation, ingest, reminders, training
+from attendflow.plans import backtest, compaction, current, evaluation, follow_up, ingest, reminders, training
 from attendflow.plans import end_to_end as pipeline_run
 from attendflow.schema import APPOINTMENTS, KEY, POSITION
 from attendflow.sources import landing
@@ -346,6 +346,16 @@ def auc_pr(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.auc_table(predictions(spark, folder)).select("model", "auc_pr")
 
 
+def metrics_by_patient_group(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each model serves patients by gender, age, welfare and handicap."""
+    return groups.metrics_by_patient_group(predictions(spark, folder), appointment_history(spark, folder))
+
+
+def reminder_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Miss rates of reminded appointments against otherwise equal ones, per wait and overall."""
+    return groups.reminder_effect(appointment_history(spark, folder))
+
+
 def binned_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Both areas on at most 1,000 score bins."""
     return metrics.binned_auc(predictions(spark, folder))
@@ -575,6 +585,12 @@ def reminder_call_list(spark: SparkSession, folder: str) -> DataFrame:
     return reminders.reminder_call_list(spark, lines, log, trained_models(spark, folder))
 
 
+def score_follow_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of visits to come, checked against the outcomes in the next delivery."""
+    models_dir, out_dir = trained_models(spark, folder), new_work_dir(spark, "follow-up")
+    return follow_up.score_follow_up(spark, appointments(spark, folder), deliveries(spark, folder), models_dir, out_dir)
+
+
 def end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Land, ingest, train on the combined history, evaluate and rank."""
     return pipeline_run.run(

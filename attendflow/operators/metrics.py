@@ -117,9 +117,9 @@ def positive_class_metrics(predictions: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- curves
 
 
-def scored_rows(predictions: DataFrame) -> DataFrame:
-    """``model``, ``score`` (second raw score), ``label`` of every row."""
-    return predictions.select("model", F.col("raw_prediction")[1].alias("score"), "label")
+def scored_rows(predictions: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
+    """``by``, ``score`` (second raw score), ``label`` of every row."""
+    return predictions.select(*by, F.col("raw_prediction")[1].alias("score"), "label")
 
 
 def _bucketed(per_score: DataFrame, rows_per_bucket: int, min_buckets: int) -> DataFrame:
@@ -141,38 +141,46 @@ def _bucketed(per_score: DataFrame, rows_per_bucket: int, min_buckets: int) -> D
         top = len(splits) - 2
         index = Bucketizer(splits=splits, inputCol="score", outputCol="_index", handleInvalid="keep").transform(rows)
         parts.append(index.withColumn("_bucket", (F.lit(top) - F.col("_index")).cast("int")).drop("_index"))
+    if not parts:
+        return per_score.withColumn("_bucket", F.lit(0))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
-def score_points(scored: DataFrame, rows_per_bucket: int = 1_000_000, min_buckets: int = 16) -> DataFrame:
-    """One row per model and distinct score, with cumulative counts.
+def score_points(
+    scored: DataFrame,
+    rows_per_bucket: int = 1_000_000,
+    min_buckets: int = 16,
+    by: Sequence[str] = ("model",),
+    copies: Column | None = None,
+) -> DataFrame:
+    """One row per curve and distinct score, with cumulative counts.
 
-    Columns: ``model``, ``score``, ``p``/``n`` (positives / negatives at the
+    There is one curve for each value of the ``by`` columns, which include
+    ``model`` and hold no NULL. A row counts ``copies`` times, once by default.
+
+    Columns: ``by``, ``score``, ``p``/``n`` (positives / negatives at the
     score), ``cum_p``/``cum_n`` (at or above it), ``cum_d`` (distinct scores at
-    or above it) and the model totals ``tot_p``, ``tot_n``, ``tot_d``.
+    or above it) and the curve's totals ``tot_p``, ``tot_n``, ``tot_d``.
     """
+    times = F.lit(1) if copies is None else copies
     per_score = materialize(
-        scored.groupBy("model", "score").agg(
-            F.count_if(F.col("label") == 1).alias("p"),
-            F.count_if(F.col("label") == 0).alias("n"),
+        scored.groupBy(*by, "score").agg(
+            *(F.sum(F.when(F.col("label") == label, times).otherwise(0)).alias(c) for label, c in ((1, "p"), (0, "n")))
         )
     )
-    if per_score.limit(1).count() == 0:
-        empty = "model string, score double, p bigint, n bigint, cum_p bigint, cum_n bigint, cum_d bigint, "
-        return per_score.sparkSession.createDataFrame([], empty + "tot_p bigint, tot_n bigint, tot_d bigint")
     bucketed = _bucketed(per_score, rows_per_bucket, min_buckets)
-    totals = bucketed.groupBy("model", "_bucket").agg(
+    totals = bucketed.groupBy(*by, "_bucket").agg(
         F.sum("p").alias("_bp"), F.sum("n").alias("_bn"), F.count("*").alias("_bd")
     )
-    upto = Window.partitionBy("model").orderBy("_bucket").rowsBetween(
+    upto = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    whole = Window.partitionBy("model")
+    whole = Window.partitionBy(*by)
     offsets = totals.select(
-        "model",
+        *by,
         "_bucket",
         (F.sum("_bp").over(upto) - F.col("_bp")).alias("_op"),
         (F.sum("_bn").over(upto) - F.col("_bn")).alias("_on"),
@@ -181,11 +189,11 @@ def score_points(scored: DataFrame, rows_per_bucket: int = 1_000_000, min_bucket
         F.sum("_bn").over(whole).alias("tot_n"),
         F.sum("_bd").over(whole).alias("tot_d"),
     )
-    inside = Window.partitionBy("model", "_bucket").orderBy(F.desc("score")).rowsBetween(
+    inside = Window.partitionBy(*by, "_bucket").orderBy(F.desc("score")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return bucketed.join(offsets, ["model", "_bucket"]).select(
-        "model",
+    return bucketed.join(offsets, [*by, "_bucket"]).select(
+        *by,
         "score",
         "p",
         "n",
@@ -198,8 +206,8 @@ def score_points(scored: DataFrame, rows_per_bucket: int = 1_000_000, min_bucket
     )
 
 
-def curve_areas(points: DataFrame) -> DataFrame:
-    """Exact trapezoid AUC-ROC and AUC-PR per model from ``score_points`` rows."""
+def curve_areas(points: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
+    """Exact trapezoid AUC-ROC and AUC-PR per curve from ``score_points`` rows."""
     p, n = F.col("p").cast("double"), F.col("n").cast("double")
     cp, cn = F.col("cum_p").cast("double"), F.col("cum_n").cast("double")
     prev_p, prev_n = cp - p, cn - n
@@ -207,13 +215,13 @@ def curve_areas(points: DataFrame) -> DataFrame:
     prev_precision = F.when(prev_p + prev_n == 0, precision).otherwise(
         F.try_divide(prev_p, prev_p + prev_n)
     )
-    return points.groupBy("model").agg(
+    return points.groupBy(*by).agg(
         F.sum(n * (2 * cp - p)).alias("_roc"),
         F.sum(p * (precision + prev_precision) / 2).alias("_pr"),
         F.first("tot_p").alias("_P"),
         F.first("tot_n").alias("_N"),
     ).select(
-        "model",
+        *by,
         F.when(
             (F.col("_P") > 0) & (F.col("_N") > 0), F.col("_roc") / (2.0 * F.col("_P") * F.col("_N"))
         ).alias("auc_roc"),
@@ -266,9 +274,9 @@ def pr_curve(points: DataFrame) -> DataFrame:
     )
 
 
-def auc_table(predictions: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """Exact ``auc_roc`` and ``auc_pr`` per model."""
-    return curve_areas(score_points(scored_rows(predictions), rows_per_bucket))
+def auc_table(predictions: DataFrame, rows_per_bucket: int = 1_000_000, by: Sequence[str] = ("model",)) -> DataFrame:
+    """Exact ``auc_roc`` and ``auc_pr`` per model, or per value of the ``by`` columns (``model`` among them)."""
+    return curve_areas(score_points(scored_rows(predictions, by), rows_per_bucket, by=by), by)
 
 
 # Points of a histogram that one task sends on for each model.
