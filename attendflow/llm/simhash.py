@@ -24,9 +24,6 @@ MOST_WEIGHT = 15
 # words are mostly 3 to 20 bits apart, unrelated ones mostly more than 35.
 EDITED = 20
 
-# Times that the bits are dealt out to blocks in a search beyond the radius of a single deal.
-SPLITS = 3
-
 
 def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
     """``keys`` and the ``fingerprint`` (two 64-bit numbers) of each row's ``text``.
@@ -76,13 +73,11 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), F.cos(distance(a, b) * (3.141592653589793 / BITS)))
 
 
-def _tables(blocks: int, splits: int) -> list[tuple[int, int]]:
-    """The two halves of a bit mask for each table: every split deals all bits out to ``blocks`` masks anew."""
-    places, dealt, tables = list(range(BITS)), random.Random(0), []
-    for _ in range(splits):
-        dealt.shuffle(places)
-        tables += [_halves(*places[block::blocks]) for block in range(blocks)]
-    return tables
+def _tables(blocks: int) -> list[tuple[int, int]]:
+    """The two halves of a bit mask for each of the ``blocks`` that all bits are dealt out to."""
+    places = list(range(BITS))
+    random.Random(0).shuffle(places)
+    return [_halves(*places[block::blocks]) for block in range(blocks)]
 
 
 def _halves(*places: int) -> tuple[int, int]:
@@ -103,18 +98,34 @@ def _keys(df: DataFrame, name: str, tables: list[tuple[int, int]], flipped: bool
     return probes.select(F.col("fingerprint").alias(name), "table", F.xxhash64(*parts).alias("key"))
 
 
+def _compared(queries: DataFrame, index: DataFrame, radius: int) -> DataFrame:
+    """``near_fingerprints`` for any radius: each task compares a part of ``index`` with all ``queries``, 16 bytes each."""
+    halves = range(HALVES)
+    asked = queries.select(*[F.col("fingerprint")[half].alias(f"a{half}") for half in halves])
+    # Spread evenly: the table is small, but the comparisons are many.
+    spread = index.repartition(4 * index.sparkSession.sparkContext.defaultParallelism)
+    known = spread.select(*[F.col("fingerprint")[half].alias(f"b{half}") for half in halves])
+    differing = [F.bit_count(F.col(f"a{half}").bitwiseXOR(F.col(f"b{half}"))) for half in halves]
+    apart = sum(differing[1:], differing[0])
+    return known.join(F.broadcast(asked), apart <= radius).select(
+        F.array(*[f"a{half}" for half in halves]).alias("fingerprint"),
+        F.array(*[f"b{half}" for half in halves]).alias("near"),
+        apart.alias("distance"),
+    )
+
+
 def near_fingerprints(queries: DataFrame, index: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
     """Pairs of a ``fingerprint`` in ``queries`` and one in ``index`` within ``radius`` bits.
 
     Both tables hold distinct fingerprints. Returns ``fingerprint``, ``near``
-    and ``distance``. Pairs meet where at most one bit differs in one of the
-    ``blocks`` that the bits are dealt out to. Up to a radius of
-    ``2 * blocks - 1`` there always is such a block. Beyond it, bits are dealt
-    out ``SPLITS`` times, which finds all but a few of the farthest pairs: with
-    6 blocks 98% at 18 bits and 91% at 20. Fewer blocks give longer keys, and
-    fewer candidates for each.
+    and ``distance``. Up to a radius of ``2 * blocks - 1`` at most one bit
+    differs in one of the ``blocks`` that the bits are dealt out to, and pairs
+    meet there. Fewer blocks give longer keys, and fewer candidates for each.
+    Beyond this radius, every query is compared with every fingerprint.
     """
-    tables = _tables(blocks, 1 if radius < 2 * blocks else SPLITS)
+    if radius >= 2 * blocks:
+        return _compared(queries, index, radius)
+    tables = _tables(blocks)
     a, b = F.col("fingerprint"), F.col("near")
     # A pair can meet in several tables; the first one returns it.
     first = F.lit(None)

@@ -67,6 +67,22 @@ def test_block_tables_find_every_near_fingerprint(spark):
     assert {(tuple(x.fingerprint), tuple(x.near)) for x in found} == expected
 
 
+def test_search_in_a_wide_radius_finds_every_pair(spark):
+    r = random.Random(8)
+    base = [[r.getrandbits(63), r.getrandbits(63)] for _ in range(30)]
+    near = []
+    for a, b in base:
+        for flips in (19, 20, 20, 20, 20, 20, 21):
+            value = a | b << 64
+            for bit in r.sample([*range(63), *range(64, 127)], flips):
+                value ^= 1 << bit
+            near.append([value & (1 << 64) - 1, value >> 64])
+    queries_, index = (spark.createDataFrame([(x,) for x in rows], "fingerprint array<bigint>") for rows in (base, near))
+    found = simhash.near_fingerprints(queries_, index, 20).collect()
+    assert len(found) == 30 * 6
+    assert sorted(x.distance for x in found) == [19] * 30 + [20] * 150
+
+
 def test_edited_copies_have_near_fingerprints(spark):
     r = random.Random(12)
     texts = []
