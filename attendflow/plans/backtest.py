@@ -15,16 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attendflow.operators import features, metrics, models
-from attendflow.plans.training import ROW_IDENTITY, pipelines, spread_rows
+from attendflow.plans.training import ROW_IDENTITY, counted_rows, pipelines, spread_rows
 from attendflow.schema import APPOINTMENTS, KEY, Preset
 
 SCORE_SCHEMA = f"model string, {KEY} bigint, label int, prediction double, raw_prediction array<double>, run_id int"
 
 
-def _score_run(earlier: DataFrame, fresh: DataFrame, run_id: int, specs: dict[str, Pipeline], scores: str) -> None:
+def _score_run(
+    earlier: DataFrame, fresh: DataFrame, run_id: int, specs: dict[str, Pipeline], scores: str, preset: Preset
+) -> None:
     """Train every model on ``earlier`` rows and store the scores of ``fresh`` ones."""
     weights = features.class_weights(earlier).select("label", models.WEIGHT)
-    train = spread_rows(earlier.join(F.broadcast(weights), "label")).persist(StorageLevel.MEMORY_AND_DISK)
+    weighted = spread_rows(earlier.join(F.broadcast(weights), "label"))
+    train = counted_rows(weighted, preset.features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for number, (name, pipeline) in enumerate(specs.items()):
             scored = models.score(pipeline.fit(train), fresh, name, [KEY, "label"]).drop("probability")
@@ -69,7 +72,7 @@ def backtest_by_run(
 
         def score(run_id: int) -> None:
             own = fresh.where(F.col("run_id") == run_id)
-            _score_run(rows.where(F.col("run_id") < run_id), own, run_id, specs, f"{out_dir}/scores")
+            _score_run(rows.where(F.col("run_id") < run_id), own, run_id, specs, f"{out_dir}/scores", preset)
 
         if due:
             with ThreadPool(min(runs_at_once, len(due))) as pool:

@@ -54,6 +54,17 @@ def test_runs_without_one_of_the_labels_have_no_areas(spark, history, scratch_di
     assert backtest_by_run(spark, history.where("run_id = 1"), scratch_dir, specs=tree()).count() == 0
 
 
+def test_many_equal_training_rows_are_merged_by_weight(spark):
+    # Visits made up for the test.
+    rows = [(i % 5, i % 2, 0.75 if i % 2 else 1.5) for i in range(1000)]
+    table = spark.createDataFrame(rows, "age int, label int, class_weight double")
+    merged = training.counted_rows(table, ["age"], most_single=999).collect()
+    assert sorted((r.age, r.label, r.class_weight, r.row_count) for r in merged) == [
+        (age, label, 75.0 if label else 150.0, 100.0) for age in range(5) for label in (0, 1)
+    ]
+    assert {r.row_count for r in training.counted_rows(table, ["age"]).collect()} == {1.0}
+
+
 def test_call_list_holds_every_visit_to_come_once(spark, history, scratch_dir):
     small = Preset(lr_max_iter=5, rf_num_trees=3, rf_max_depth=3, gbt_max_iter=2)
     training.train_all(spark, history, scratch_dir, small)
