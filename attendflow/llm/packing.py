@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attendflow.llm.text import bound_batches, lists, utf8_texts
-from attendflow.llm.vocabulary import SharedTokenizer, token_ids
+from attendflow.llm.vocabulary import SharedTokenizer, forget_tokenizer, token_ids
 
 CAPACITY = 4096
 GROUP_DOCUMENTS = 8192
@@ -110,6 +110,7 @@ def place_pieces(pieces: DataFrame, documents: int, capacity: int = CAPACITY) ->
     )
 
     def pack(table: pa.Table) -> pa.Table:
+        forget_tokenizer()  # a group needs its room
         rows = pa.Table.from_batches(
             [pa.RecordBatch.from_struct_array(chunk) for chunk in table["row"].chunks]
         )

@@ -23,11 +23,16 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from attendflow.llm.text import return_memory
+
 # Words remembered by one Python worker, about 200 bytes each, in two halves.
 REMEMBERED_WORDS = 600_000
 
 # Bytes of texts whose new words are encoded together.
-BYTES_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 18
+
+# New words that one call of the library encodes. A call needs many times their size.
+WORDS_AT_ONCE = 1024
 
 # Marks that often end a word.
 ENDINGS = b".,;:!?"
@@ -121,8 +126,14 @@ class TokenIds:
             else:
                 new.append(word)
         new += {word[:-1] for word in ended}.difference(self._words, new)
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            self._encode_words(new[start : start + WORDS_AT_ONCE])
+        for word in ended:
+            self._words[word] = self._words[word[:-1]] + self._endings[word[-1]]
+
+    def _encode_words(self, new: list[bytes]) -> None:
         mark = MARK.encode()
-        if new and self._mark is not None and mark not in b" ".join(new):
+        if self._mark is not None and mark not in b" ".join(new):
             # One call for many words: the library's cost per call is high.
             ids = np.array(self._encode((b" %b " % mark).join(new).decode()), "<u4")
             data, start = ids.tobytes(), 0
@@ -132,8 +143,6 @@ class TokenIds:
         else:
             for word in new:
                 self._words[word] = np.array(self._encode(word.decode()), "<u4").tobytes()
-        for word in ended:
-            self._words[word] = self._words[word[:-1]] + self._endings[word[-1]]
 
 
 _loaded: dict[tuple[str, bool], TokenIds] = {}
@@ -146,3 +155,9 @@ def token_ids(shared: SharedTokenizer) -> TokenIds:
         _loaded.clear()
         _loaded[key] = TokenIds(shared.kind, shared.by_word, shared.data.value)
     return _loaded[key]
+
+
+def forget_tokenizer() -> None:
+    """Free the tokenizer and words that an earlier step left in this Python worker."""
+    _loaded.clear()
+    return_memory()

@@ -39,6 +39,16 @@ def test_word_by_word_equals_whole_texts(text):
     assert np.frombuffer(next(BY_WORD.of([text.encode("utf-8", "ignore")])), "<u4").tolist() == ids_of(text.encode("utf-8", "ignore").decode())
 
 
+def test_many_new_words_are_encoded_in_small_calls():
+    with open(FILE, "rb") as file:
+        words = TokenIds(".json", True, file.read())
+    sizes, encode = [], words._encode
+    words._encode = lambda text: sizes.append(len(text.split())) or encode(text)
+    text = " ".join(f"made{i}up" for i in range(5000))  # made up for the test
+    assert np.frombuffer(next(words.of([text.encode()])), "<u4").tolist() == ids_of(text)
+    assert max(sizes) < 2048  # with a mark between any two words
+
+
 def test_counts_and_cache(spark, odd_docs, no_docs, tokenizer, scratch_dir):
     cache = os.path.join(scratch_dir, "cache")
     expected = sorted((str(r.doc_id), len((r.text or "").encode()), len(ids_of(r.text))) for r in odd_docs.collect())
