@@ -36,6 +36,17 @@ def test_each_batch_is_one_file(spark, scratch_dir):
             assert len(files) == 1
 
 
+def test_many_lines_are_dealt_out_to_more_tasks(spark, scratch_dir, monkeypatch):
+    assert landing.tasks_for(spark, 1_000) is None
+    assert landing.tasks_for(spark, 100_000_000) == 400
+    monkeypatch.setattr(landing, "LINES_PER_TASK", 100)
+    lines = read_table(spark, os.path.join(data_root(), "sf0.001"), "appointments")
+    landing.land_batches(lines, os.path.join(scratch_dir, "landed"), size=50)
+    back = landing.csv_scan(spark, os.path.join(scratch_dir, "landed"))
+    expected = with_batch_numbers(lines, 50).select(*back.columns)
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+
+
 def test_landing_refuses_an_existing_folder(spark, scratch_dir):
     lines = read_table(spark, os.path.join(data_root(), "sf0.001"), "appointments").limit(10)
     root = os.path.join(scratch_dir, "landed")
