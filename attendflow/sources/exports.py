@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attendflow.schema import APPOINTMENTS, RAW_COLUMNS, RAW_SCHEMA
-from attendflow.sources.landing import is_landed, read_landed, write_delivery
+from attendflow.sources.landing import is_landed, read_landed, tasks_for, write_delivery
 from attendflow.sources.tables import materialize
 
 # Names of the raw columns in an export's header.
@@ -47,6 +47,9 @@ EXPORT_NAMES = {
     "No-show": "no_show",
 }
 
+# A line is hardly ever shorter.
+LINE_BYTES = 100
+
 LINE_SCHEMA = "value string, block bigint, line bigint, outside bigint, inside bigint, quotes bigint"
 
 
@@ -59,6 +62,12 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("value", F.col("_metadata.file_block_start").alias("block"))
 
 
+def _tasks(spark: SparkSession, path: str) -> int | None:
+    """Number of tasks to deal the records of a file out to."""
+    first = spark.read.text(path).select("_metadata.file_size").first()
+    return tasks_for(spark, first[0] // LINE_BYTES) if first else None
+
+
 def _counted_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add to each line its place in its block and running counts of quotes and record starts.
 
@@ -116,7 +125,9 @@ def numbered_records(spark: SparkSession, path: str, size: int = APPOINTMENTS.ba
     placed = counted.join(blocks.select("block", "open", "earlier"), "block").select(record, "block", "line", "value")
     placed = placed.where(F.col("line_no") >= 0).withColumn("batch_no", (F.floor(F.col("line_no") / size) + 1).cast("int"))
     parts = F.array_sort(F.collect_list(F.struct("block", "line", "value")))
-    whole = placed.repartition("batch_no").groupBy("batch_no", "line_no").agg(parts.alias("parts"))
+    tasks = _tasks(spark, path)
+    dealt = placed.repartition(tasks, "batch_no") if tasks else placed.repartition("batch_no")
+    whole = dealt.groupBy("batch_no", "line_no").agg(parts.alias("parts"))
     return whole.select("line_no", "batch_no", F.array_join("parts.value", "\n").alias("record"))
 
 
@@ -157,8 +168,8 @@ def land_exports(
     landed = []
     for row in deliveries.orderBy("received_at", "delivery_id").collect():
         if not is_landed(spark, landed_root, row.delivery_id):
-            records = read_export(spark, f"{exports.rstrip('/')}/{row.file_name}", size)
-            write_delivery(spark, records, landed_root, row.delivery_id)
+            path = f"{exports.rstrip('/')}/{row.file_name}"
+            write_delivery(spark, read_export(spark, path, size), landed_root, row.delivery_id, _tasks(spark, path))
             landed.append(row.delivery_id)
     return landed
 
