@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attendflow.operators import features, metrics, models
-from attendflow.plans.training import ROW_IDENTITY, counted_rows, pipelines, spread_rows
+from attendflow.plans.training import MOST_SINGLE_ROWS, ROW_IDENTITY, TrainingSet, pipelines, spread_rows
 from attendflow.schema import APPOINTMENTS, KEY, Preset
 
 SCORE_SCHEMA = f"model string, {KEY} bigint, label int, prediction double, raw_prediction array<double>, run_id int"
@@ -26,11 +26,13 @@ def _score_run(
 ) -> None:
     """Train every model on ``earlier`` rows and store the scores of ``fresh`` ones."""
     weights = features.class_weights(earlier).select("label", models.WEIGHT)
-    weighted = spread_rows(earlier.join(F.broadcast(weights), "label"))
-    train = counted_rows(weighted, preset.features).persist(StorageLevel.MEMORY_AND_DISK)
+    weighted = earlier.join(F.broadcast(weights), "label")
+    if weighted.count() <= MOST_SINGLE_ROWS:  # more are merged, wherever they lie
+        weighted = spread_rows(weighted)
+    train = TrainingSet(weighted, preset.features)
     try:
         for number, (name, pipeline) in enumerate(specs.items()):
-            scored = models.score(pipeline.fit(train), fresh, name, [KEY, "label"]).drop("probability")
+            scored = models.score(train.fit(pipeline), fresh, name, [KEY, "label"]).drop("probability")
             scored.write.parquet(f"{scores}/run_id={run_id}/spec={number}")
     finally:
         train.unpersist()

@@ -65,6 +65,23 @@ def test_many_equal_training_rows_are_merged_by_weight(spark):
     assert {r.row_count for r in training.counted_rows(table, ["age"]).collect()} == {1.0}
 
 
+def test_trees_are_fitted_on_rows_merged_between_their_cuts(spark):
+    # Visits made up for the test: the longer the wait, the likelier a miss.
+    r = random.Random(5)
+    rows = [(r.randrange(100), r.randrange(300), r.randrange(2)) for _ in range(6000)]
+    rows = [(*row, int(r.random() * 300 < row[1]), 1.0) for row in rows]
+    table = spark.createDataFrame(rows, "age int, wait_days int, gender_encoded int, label int, class_weight double")
+    small = Preset(features=["age", "wait_days", "gender_encoded"], gbt_max_iter=5, rf_num_trees=5)
+    train = training.TrainingSet(table, small.features, most_single=999)
+    assert train.cut_features == ["age_bin", "wait_days_bin", "gender_encoded"]
+    assert train.cut_rows.count() <= 32 * 32 * 2 * 2 < train.rows.count()
+    assert train.cut_rows.agg(F.sum(training.models.COPIES)).first()[0] == len(rows)
+    for name in ("Random Forest", "GBT"):
+        scored = training.models.score(train.fit(training.pipelines(small)[name]), table, name, ["wait_days"])
+        missed = {r.long: r.share for r in scored.groupBy((F.col("wait_days") >= 150).alias("long")).agg(F.avg("prediction").alias("share")).collect()}
+        assert missed[True] > 0.8 and missed[False] < 0.2
+
+
 def test_call_list_holds_every_visit_to_come_once(spark, history, scratch_dir):
     small = Preset(lr_max_iter=5, rf_num_trees=3, rf_max_depth=3, gbt_max_iter=2)
     training.train_all(spark, history, scratch_dir, small)
