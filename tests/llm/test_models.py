@@ -117,6 +117,19 @@ def test_licences_come_from_the_text_or_the_nearest_directory(spark):
     assert licenses.scan_licenses(table.limit(0)).count() == 0
 
 
+def test_licence_scan_takes_texts_in_small_batches(spark):
+    bound = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(bound, None)
+    spark.conf.unset(bound)
+    try:
+        licenses.own_licenses(spark.createDataFrame([("a", "text")], "path string, text string"))
+        assert int(spark.conf.get(bound)) == 4 << 20
+    finally:
+        spark.conf.unset(bound)
+        if before is not None:
+            spark.conf.set(bound, before)
+
+
 def test_whole_licence_texts_are_told_apart(spark):
     # Common licence texts with a copyright holder made up for the test.
     holder = "Copyright (c) 2020 Example Holder\n\n"
