@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,8 +36,7 @@ def score_follow_up(
     due = features.usable_rows(to_come, preset.features)
     loaded = load_models(models_dir)
     keep = ["delivery_id", "next_id", KEY]
-    parts = [models.score(model, due, name, keep).drop("probability") for name, model in loaded.items()]
-    scores = reduce(DataFrame.unionByName, parts)
+    scores = models.score_each(loaded, due, keep).drop("probability")
     scores.write.parquet(f"{out_dir}/scores")
 
     outcomes = visits.select(

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from attendflow import catalog
-from attendflow.operators import features, metrics
-from attendflow.schema import FEATURES
+from attendflow.operators import features, metrics, models
+from attendflow.schema import FEATURES, Preset
 from attendflow.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -113,6 +113,32 @@ def test_scores_depend_only_on_features(spark, folder):
     assert new.groupBy("model", "appointment_id").count().where("count > 1").count() == 0
 
 
+class CountingModel:
+    """A fitted model that notes how many rows it had to score."""
+
+    def __init__(self, model):
+        self.model, self.stages, self.scored = model, model.stages, 0
+
+    def transform(self, rows):
+        self.scored += rows.count()
+        return self.model.transform(rows)
+
+
+def test_equal_features_are_scored_once(spark):
+    # Visits made up for the test.
+    rows = [(i, i % 7, i % 3, int(i % 7 > 3), 1.0) for i in range(600)]
+    table = spark.createDataFrame(rows, "id int, age int, wait_days int, label int, class_weight double")
+    fitted = models.logistic_pipeline(Preset(features=["age", "wait_days"], lr_max_iter=5)).fit(table)
+    counting = {name: CountingModel(fitted) for name in ("one", "two")}
+    found = models.score_each(counting, table, ["id", "age"]).collect()
+    assert [model.scored for model in counting.values()] == [21, 21]
+    plain = {r.id: (r.age, r.prediction, list(r.probability), list(r.rawPrediction)) for r in fitted.transform(table).collect()}
+    for name in counting:
+        own = {r.id: (r.age, r.prediction, r.probability, r.raw_prediction) for r in found if r.model == name}
+        assert own == plain
+    assert len(found) == 2 * len(rows)
+
+
 def test_class_weights_balance_and_missing_label(spark, folder):
     history = read_table(spark, folder, "appointment_history")
     rows = features.class_weights(history).collect()
