@@ -197,3 +197,21 @@ def test_exact_values(spark):
         parse_stamp(F.lit("2026-01-05T10:00:00Z\n")).alias("stamp"),
     ).first()
     assert (row.batch, row.stamp) == (0, None)
+
+
+def test_only_rejected_lines_carry_their_raw_values_through_a_run(spark, scratch_dir):
+    day1, _ = day_lines(spark)
+    lines = day1.withColumn("age", F.when(F.col("line_no") % 20 == 1, 300).otherwise(F.col("age")).cast("int"))
+    small = Preset(batch_size=100)
+    root = os.path.join(scratch_dir, "store")
+    classified = ingest.prepare_run(spark, lines, root, 1, small)
+    assert {*RAW_COLUMNS} & {*classified.columns} == {KEY}
+    assert classified.where(F.col("is_valid") == F.col("_raw").isNotNull()).count() == 0
+    attempt, result = ingest.write_run(classified, root, 1)
+    stored = spark.read.parquet(f"{root}/quarantine/run_id=1/attempt={attempt}")
+    expected = {tuple(r[c] for c in RAW_COLUMNS) for r in lines.where("age = 300").collect()}
+    assert expected and expected <= set(contents(stored))
+    assert stored.agg(F.sum("copies")).first()[0] == result.rejected_lines
+    # One file for each batch.
+    files = [names for _, _, names in os.walk(f"{root}/history/run_id=1/attempt={attempt}") if any(n.endswith(".parquet") for n in names)]
+    assert len(files) > 1 and all(sum(n.endswith(".parquet") for n in names) == 1 for names in files)
